@@ -26,8 +26,9 @@ VOUCHER = "transactionvouchernumber"
 SCORING_COLUMNS = [CHANNEL, DEVICE, CODE, TYPE, YEAR, MONTH, DAY, PACKED_TIME, RESPONSE]
 BUSINESS_COLUMNS = SCORING_COLUMNS + [VOUCHER]
 
-# Date and clock parts that the number rule turns into integers.
+# Date and clock parts that the number rule turns into integers, with their types.
 NUMERIC_PARTS = [YEAR, MONTH, DAY, PACKED_TIME, RESPONSE]
+NUMERIC_TYPES = {YEAR: "int", MONTH: "int", DAY: "int", PACKED_TIME: "bigint", RESPONSE: "int"}
 
 # Category columns that the failure model encodes, in feature order.
 CATEGORY_COLUMNS = [CHANNEL, DEVICE, CODE, TYPE]
