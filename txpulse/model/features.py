@@ -39,18 +39,18 @@ def category_codes(cleaned: DataFrame, columns=tuple(S.CATEGORY_COLUMNS)) -> Dat
     return distinct.select("column_name", "label", (F.row_number().over(w) - 1).cast("int").alias("code"))
 
 
-def indexer_from_codes(codes: DataFrame, columns=tuple(S.CATEGORY_COLUMNS)) -> StringIndexerModel:
-    """A fitted ``StringIndexerModel`` holding the dictionaries, with unseen
-    labels mapped to the dictionary size.  Only the dictionaries (one label per
-    distinct category value) reach the driver."""
+def indexer_from_codes(codes: DataFrame, columns=tuple(S.CATEGORY_COLUMNS)) -> list[StringIndexerModel]:
+    """Fitted ``StringIndexerModel`` stages holding the dictionaries, one per
+    column so that an unseen label maps to its own dictionary's size.  Only the
+    dictionaries (one label per distinct category value) reach the driver; the
+    models then encode on executors without any join."""
     rows = codes.orderBy("column_name", "code").collect()
     labels = {c: [] for c in columns}
     for r in rows:
         labels[r["column_name"]].append(r["label"])
-    model = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns], inputCols=[f"_label_{c}" for c in columns],
-        outputCols=[f"_index_{c}" for c in columns], handleInvalid="keep")
-    return model
+    return [StringIndexerModel.from_labels(labels[c], inputCol=f"_label_{c}", outputCol=f"_index_{c}",
+                                           handleInvalid="keep")
+            for c in columns]
 
 
 PREPARE_STATEMENT = (
@@ -66,16 +66,17 @@ FINISH_STATEMENT = (
 ASSEMBLED = ENCODED + [f"_f_{t}" for t in TIME_FEATURES]
 
 
-def encode(df: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+def encode(df: DataFrame, indexer: list[StringIndexerModel]) -> DataFrame:
     """Add the four ``*_encoded`` codes to rows with the category columns."""
     from pyspark.ml.feature import SQLTransformer
-    prepared = SQLTransformer(statement=PREPARE_STATEMENT).transform(df)
-    indexed = indexer.transform(prepared)
+    indexed = SQLTransformer(statement=PREPARE_STATEMENT).transform(df)
+    for stage in indexer:
+        indexed = stage.transform(indexed)
     return indexed.select(*df.columns, *[F.col(f"_index_{c}").cast("int").alias(f"{c}_encoded")
                                          for c in S.CATEGORY_COLUMNS])
 
 
-def feature_matrix(cleaned: DataFrame, indexer: StringIndexerModel, label: str = S.ROW_ID,
+def feature_matrix(cleaned: DataFrame, indexer: list[StringIndexerModel], label: str = S.ROW_ID,
                    with_target: bool = True) -> DataFrame:
     """``label, [target,] <8 features>``: codes and time parts, -999 for missing."""
     enc = encode(cleaned, indexer)

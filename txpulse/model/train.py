@@ -73,7 +73,7 @@ def preparation_stages(indexer) -> list:
     """Stages from cleaned rows to the assembled feature vector."""
     return [
         SQLTransformer(statement=FE.PREPARE_STATEMENT),
-        indexer,
+        *indexer,
         SQLTransformer(statement=FE.FINISH_STATEMENT),
         VectorAssembler(inputCols=FE.ASSEMBLED, outputCol=FEATURES_COL),
     ]

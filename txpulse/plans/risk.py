@@ -24,6 +24,7 @@ from txpulse.model import features as FE
 from txpulse.model.train import DEFAULT_PARAMS, FailureModel, Training, fit_failure_model
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
+from txpulse.plans import sql_fragments as Q
 from txpulse.session import shared_folder
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
@@ -199,3 +200,46 @@ def score_history_risk(spark: SparkSession, data_dir: str, as_of: str | None = N
     days = cleaned.select(S.ROW_ID, utc_day(S.DATETIME).alias("day"))
     alerts.join(days, S.ROW_ID).write.mode("overwrite").partitionBy("day").parquet(out)
     return spark.read.parquet(out).drop("day")
+
+
+# Reference SQL of the dictionaries and features.
+
+_CATEGORIES = ["channel", "devicenameid", "transactioncode", "transactiontype"]
+
+
+def _labels_sql(source: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, coalesce({c}, 'nan') AS label FROM {source}" for c in _CATEGORIES)
+
+
+_CODES_CTE = f""", labels AS ({_labels_sql('clean')}),
+codes AS (SELECT column_name, label, CAST(row_number() OVER (PARTITION BY column_name ORDER BY label) - 1 AS INTEGER)
+                 AS code FROM (SELECT DISTINCT column_name, label FROM labels)),
+sizes AS (SELECT column_name, CAST(count(*) AS INTEGER) AS n FROM codes GROUP BY 1)"""
+
+CATEGORY_CODES_SQL = Q.WITH_CLEAN.rstrip() + _CODES_CTE + "\nSELECT * FROM codes"
+
+
+def _features_sql(source: str, label: str, with_target: bool) -> str:
+    joins = "\n".join(
+        f"LEFT JOIN codes k{i} ON k{i}.column_name = '{c}' AND k{i}.label = coalesce(s.{c}, 'nan') "
+        f"LEFT JOIN sizes z{i} ON z{i}.column_name = '{c}'" for i, c in enumerate(_CATEGORIES))
+    codes = ", ".join(f"coalesce(k{i}.code, z{i}.n) AS {c}_encoded" for i, c in enumerate(_CATEGORIES))
+    target = f"{Q.FAILURE.replace('responsecode', 's.responsecode')} AS target, " if with_target else ""
+    times = ", ".join(f"coalesce(s.{t}, -999) AS {t}" for t in ("hour", "minute", "finaltrxday", "finaltrxmonth"))
+    return f"SELECT s.{label}, {target}{codes}, {times}\nFROM {source} s\n{joins}"
+
+
+FEATURE_MATRIX_SQL = Q.WITH_CLEAN.rstrip() + _CODES_CTE + "\n" + _features_sql("clean", "row_id", True)
+
+_BATCH_CTES = ",\n" + Q.raw_cte("raw_batch", "score_batch", "request_id", Q.SCORING_TEXT) + ",\n" + Q.parsed_cte(
+    "batch", "raw_batch", "request_id")
+
+SCORE_BATCH_FEATURES_SQL = (Q.WITH_CLEAN.rstrip() + _CODES_CTE + _BATCH_CTES + "\n"
+                            + _features_sql("batch", "request_id", False))
+
+UNSEEN_CATEGORY_LABELS_SQL = (Q.WITH_CLEAN.rstrip() + _CODES_CTE + _BATCH_CTES + f""",
+batch_labels AS ({_labels_sql('batch')})
+SELECT b.column_name, b.label, count(*) AS requests
+FROM batch_labels b LEFT JOIN codes k ON k.column_name = b.column_name AND k.label = b.label
+WHERE k.label IS NULL GROUP BY 1, 2""")
