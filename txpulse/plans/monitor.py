@@ -203,3 +203,13 @@ ANOMALY_COUNTS_BY_CHANNEL_DAY_SQL = Q.WITH_RAW_ANOMALIES + """SELECT channel, CA
        count(*) AS flagged, sum(volume_anomaly) AS volume_flags, sum(error_anomaly) AS error_flags,
        sum(volume_anomaly * error_anomaly) AS both_flags
 FROM flagged WHERE volume_anomaly = 1 OR error_anomaly = 1 GROUP BY 1, 2"""
+
+
+def warm_metrics_append(spark: SparkSession, data_dir: str, url: str, table: str,
+                        properties: dict | None = None) -> tuple[DataFrame, int]:
+    """Append the raw log's trailing metrics to the relational ``table`` at
+    ``url``, skipping rows already there (by ``row_id``), so that replaying a
+    batch adds nothing.  Returns the metrics and the number of rows appended."""
+    from txpulse.sources.jdbc import jdbc_append_once
+    metrics = trailing_channel_metrics(spark, data_dir)
+    return metrics, jdbc_append_once(metrics, url, table, S.ROW_ID, properties)

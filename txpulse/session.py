@@ -54,3 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = f"{shared_folder(spark)}/txpulse/rdd-checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def code_fingerprint() -> str:
+    """A short hash of the library's source, so that results saved by one
+    version of the code (models, replayed runs) are never reused by another."""
+    import hashlib
+    import pathlib
+    root = pathlib.Path(__file__).parent
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
