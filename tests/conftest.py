@@ -15,8 +15,8 @@ def spark():
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txpulse-ckpt-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txpulse-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -25,7 +25,7 @@ from txpulse.model.train import DEFAULT_PARAMS, FailureModel, Training, fit_fail
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
-from txpulse.session import code_fingerprint, shared_folder
+from txpulse.session import code_fingerprint, run_tag, shared_folder
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
 
@@ -42,7 +42,7 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_path(spark: SparkSession, data_dir: str, params: dict | None = None) -> str:
     """Where the model fitted on ``data_dir`` with ``params`` is kept."""
     key = repr((os.path.abspath(data_dir), sorted({**DEFAULT_PARAMS, **(params or {})}.items()), code_fingerprint()))
-    return f"{shared_folder(spark)}/txpulse/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    return f"{shared_folder(spark)}/txpulse/{run_tag(spark)}/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def train_and_save(cleaned: DataFrame, path: str, params: dict | None = None) -> Training:

@@ -37,12 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir``; on a cluster this must name a
     storage every executor and the driver can reach.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    folder = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+              or spark.sparkContext.getCheckpointDir())
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the whole cluster")
     return folder.rstrip("/")
 
 
+def run_tag(spark: SparkSession) -> str:
+    """Namespace of saved intermediate results (models, replays) under the
+    shared folder; set ``spark.txpulse.runTag`` to start from a clean slate."""
+    return spark.conf.get("spark.txpulse.runTag", "shared")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's intermediate output."""
     return f"{shared_folder(spark)}/txpulse/{name}-{uuid.uuid4().hex[:12]}"
@@ -51,6 +58,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder so that
     ``DataFrame.checkpoint()`` and iterative MLlib estimators can cut lineage."""
+    if spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir()
     folder = f"{shared_folder(spark)}/txpulse/rdd-checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
