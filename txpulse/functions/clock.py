@@ -28,13 +28,29 @@ def decode_packed_time(packed: str) -> tuple[Column, Column, Column]:
     (so nine-digit values lose their hour); minute and second are not
     range-checked here, only when a timestamp is built.
     """
-    v = f"(CASE WHEN `{packed}` >= 0 THEN `{packed}` END)"
-    hour = F.expr(f"CASE WHEN {v} div 1000000 BETWEEN 0 AND 23 THEN CAST({v} div 1000000 AS INT) END")
-    minute = F.expr(f"CAST(({v} div 10000) % 100 AS INT)")
-    second = F.expr(f"CAST(({v} div 100) % 100 AS INT)")
+    p = f"`{packed}`"
+    hour = F.expr(f"CASE WHEN {p} >= 0 AND {p} < 24000000 THEN CAST({p} div 1000000 AS INT) END")
+    minute = F.expr(f"CASE WHEN {p} >= 0 THEN CAST(({p} div 10000) % 100 AS INT) END")
+    second = F.expr(f"CASE WHEN {p} >= 0 THEN CAST(({p} div 100) % 100 AS INT) END")
     return hour, minute, second
 
 
+def packed_clock_timestamp(year: str, month: str, day: str, packed: str) -> Column:
+    """Timestamp of a date and a packed ``HHMMSSCC`` clock time, straight from
+    the packed number: null if a part is missing, the value is negative, the
+    hour exceeds 23, minute or second exceeds 59, or the date does not exist.
+
+    Equal to :func:`packed_timestamp` over :func:`decode_packed_time`, but it
+    names the packed value fewer times, which keeps the expression small when
+    the optimizer inlines it into pushed-down filters.
+    """
+    p = f"`{packed}`"
+    return F.expr(
+        f"CASE WHEN {p} >= 0 AND {p} < 24000000 AND ({p} div 10000) % 100 < 60 AND ({p} div 100) % 100 < 60 "
+        f"THEN try_make_timestamp(`{year}`, `{month}`, `{day}`, CAST({p} div 1000000 AS INT), "
+        f"CAST(({p} div 10000) % 100 AS INT), CAST(({p} div 100) % 100 AS INT), 'UTC') END")
+
+
 def packed_timestamp(year, month, day, hour, minute, second) -> Column:
     """Timestamp of a date and clock time; null if a part is missing, the date
     does not exist, or minute or second exceeds 59 (second 60 never rolls over)."""

@@ -33,9 +33,11 @@ def trim_space(c) -> Column:
 def number(c, data_type: str = "bigint") -> Column:
     """The number rule N(x), as ``data_type``; junk, overflow and null give null.
 
-    Spark's text-to-decimal cast ignores surrounding white space and accepts
-    fractions such as ``2025.0`` that an integer cast rejects (and exponent
-    forms such as ``1e3``); the cast to the integer type then truncates toward
-    zero.  Both casts are ``try_`` casts, so junk never raises under ANSI mode.
+    Spark's text-to-number casts ignore surrounding white space.  Plain
+    integers take the direct integer cast; only text it rejects (fractions such
+    as ``2025.0``, exponent forms such as ``1e3``, junk) goes through the
+    slower decimal cast, whose cast to the integer type then truncates toward
+    zero.  All casts are ``try_`` casts, so junk never raises under ANSI mode.
     """
-    return _col(c).try_cast("decimal(38,9)").try_cast(data_type)
+    c = _col(c)
+    return F.coalesce(c.try_cast(data_type), c.try_cast("decimal(38,9)").try_cast(data_type))

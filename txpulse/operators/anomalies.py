@@ -94,10 +94,11 @@ def anomalous_seconds(flagged: DataFrame) -> DataFrame:
 def anomaly_rows(rows: DataFrame, flagged: DataFrame, key: str = S.CHANNEL) -> DataFrame:
     """The transactions of anomalous seconds, with metrics, baselines and flags.
 
-    Only the anomalous seconds meet the rows, so the join's small side is the
-    flagged set; adaptive execution broadcasts it when it is measured small.
+    Only the anomalous seconds meet the rows: the flagged set is the hash
+    side of a shuffled join (never the rows), and adaptive execution turns it
+    into a broadcast when it is measured small.
     """
-    hits = anomalous_seconds(flagged).drop(ROWS, SUCCESSES, "last_row_id").alias("a")
+    hits = anomalous_seconds(flagged).drop(ROWS, SUCCESSES, "last_row_id").hint("shuffle_hash").alias("a")
     r = rows.filter(F.col(key).isNotNull() & F.col(S.SECONDS).isNotNull()).alias("r")
     j = r.join(hits, (F.col(f"r.{key}") == F.col(f"a.{key}")) & (F.col(f"r.{S.SECONDS}") == F.col(f"a.{S.SECONDS}")),
                "inner")

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
-from txpulse.functions import (
-    decode_packed_time, normalize_type, number, packed_timestamp,
-)
+from txpulse.functions import decode_packed_time, normalize_type, number
+from txpulse.functions.clock import packed_clock_timestamp
 
 
 def data_columns(df: DataFrame, label: str = S.ROW_ID) -> list[str]:
@@ -54,9 +53,10 @@ def add_clock(parsed: DataFrame) -> DataFrame:
     """Add hour, minute, second and the timestamp to parsed numbers, each part
     in its own projection so that it is computed once."""
     hour, minute, second = decode_packed_time(S.PACKED_TIME)
-    clocked = parsed.withColumns({S.HOUR: hour, S.MINUTE: minute, S.SECOND: second})
-    return clocked.withColumn(
-        S.DATETIME, packed_timestamp(S.YEAR, S.MONTH, S.DAY, S.HOUR, S.MINUTE, S.SECOND))
+    return parsed.withColumns({
+        S.HOUR: hour, S.MINUTE: minute, S.SECOND: second,
+        S.DATETIME: packed_clock_timestamp(S.YEAR, S.MONTH, S.DAY, S.PACKED_TIME),
+    })
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def second_metrics(rows: DataFrame, key: str = S.CHANNEL, frame_seconds: int = F
     Columns: ``key, transaction_time_seconds, rows, successes, last_row_id,
     transactions_per_minute, success_rate, error_rate``.  Rows without a time
     form one group per key with null second and null metrics, so that counts
-    per key stay complete.
+    per key stay complete.  One aggregation feeds everything: untimed groups
+    ride through the window in their own (key, null) partitions.
     """
     if bucket_seconds <= frame_seconds:
         raise ValueError("bucket_seconds must exceed frame_seconds")
@@ -79,45 +80,41 @@ def second_metrics(rows: DataFrame, key: str = S.CHANNEL, frame_seconds: int = F
         F.sum(S.SUCCESS).cast("bigint").alias(SUCCESSES),
         F.max(S.ROW_ID).alias(LAST_ROW_ID),
     )
-    timed = per_second.filter(F.col(S.SECONDS).isNotNull())
     home = F.floor(F.col(S.SECONDS) / bucket_seconds)
     reach = F.floor((F.col(S.SECONDS) + frame_seconds) / bucket_seconds)
-    spread = timed.withColumn("_bucket", F.explode(F.sequence(home, reach))).withColumn("_home", home)
+    spread = per_second.withColumn("_home", home).withColumn(
+        "_bucket", F.explode_outer(F.sequence(F.col("_home"), reach)))
     w = Window.partitionBy(key, "_bucket").orderBy(S.SECONDS).rangeBetween(-frame_seconds, 0)
+    timed = F.col(S.SECONDS).isNotNull()
     framed = (spread
-              .withColumn(S.TPM, F.sum(ROWS).over(w))
-              .withColumn("_frame_successes", F.sum(SUCCESSES).over(w))
-              .filter(F.col("_bucket") == F.col("_home")))
+              .withColumn(S.TPM, F.when(timed, F.sum(ROWS).over(w)))
+              .withColumn("_frame_successes", F.when(timed, F.sum(SUCCESSES).over(w)))
+              .filter(F.col("_bucket").eqNullSafe(F.col("_home"))))
     success_rate = F.lit(100.0) * F.col("_frame_successes") / F.col(S.TPM)
-    framed = framed.select(
+    return framed.select(
         key, S.SECONDS, ROWS, SUCCESSES, LAST_ROW_ID, F.col(S.TPM).cast("bigint").alias(S.TPM),
         success_rate.alias(S.SUCCESS_RATE),
     ).withColumn(S.ERROR_RATE, F.lit(100.0) - F.col(S.SUCCESS_RATE))
-    untimed = per_second.filter(F.col(S.SECONDS).isNull()).select(
-        key, S.SECONDS, ROWS, SUCCESSES, LAST_ROW_ID,
-        F.lit(None).cast("bigint").alias(S.TPM), F.lit(None).cast("double").alias(S.SUCCESS_RATE),
-        F.lit(None).cast("double").alias(S.ERROR_RATE),
-    )
-    return framed.unionByName(untimed)
+
+
+# Untimed rows join on a negative key that no second has, spread over this many
+# values so that they never gather in one task.
+UNTIMED_SPREAD = 4096
 
 
 def row_metrics(rows: DataFrame, per_second: DataFrame, key: str = S.CHANNEL) -> DataFrame:
-    """Per-row trailing metrics: each timed row joins its (key, second); rows
-    without a time skip the join (they would all hash to one partition) and get
-    null metrics."""
-    r = rows.alias("r")
-    p = per_second.filter(F.col(S.SECONDS).isNotNull()).select(
-        key, S.SECONDS, S.TPM, S.SUCCESS_RATE, S.ERROR_RATE).alias("p")
-    timed = r.filter(F.col(f"r.{S.SECONDS}").isNotNull()).join(
-        p, F.col(f"r.{key}").eqNullSafe(F.col(f"p.{key}")) & (F.col(f"r.{S.SECONDS}") == F.col(f"p.{S.SECONDS}")),
-        "inner",
-    ).select("r.*", f"p.{S.TPM}", f"p.{S.SUCCESS_RATE}", f"p.{S.ERROR_RATE}")
-    untimed = rows.filter(F.col(S.SECONDS).isNull()).withColumns({
-        S.TPM: F.lit(None).cast("bigint"),
-        S.SUCCESS_RATE: F.lit(None).cast("double"),
-        S.ERROR_RATE: F.lit(None).cast("double"),
-    })
-    return timed.unionByName(untimed)
+    """Per-row trailing metrics: each row left-joins its (key, second).
+
+    Rows without a time get a negative join key (spread by a hash of the row
+    label) that matches nothing, so they keep null metrics without a second
+    pass over the rows and without gathering under one null key.
+    """
+    join_key = F.coalesce(F.col(S.SECONDS), -1 - F.pmod(F.xxhash64(S.ROW_ID), F.lit(UNTIMED_SPREAD)))
+    r = rows.withColumn("_k", join_key).alias("r")
+    p = per_second.select(key, F.col(S.SECONDS).alias("_k"), S.TPM, S.SUCCESS_RATE, S.ERROR_RATE).alias("p")
+    joined = r.join(p, F.col(f"r.{key}").eqNullSafe(F.col(f"p.{key}")) & (F.col("r._k") == F.col("p._k")), "left")
+    return joined.select(*[F.col(f"r.{c}") for c in rows.columns],
+                         F.col(f"p.{S.TPM}"), F.col(f"p.{S.SUCCESS_RATE}"), F.col(f"p.{S.ERROR_RATE}"))
 
 
 def trailing_metrics(rows: DataFrame, key: str = S.CHANNEL, frame_seconds: int = FRAME_SECONDS,
