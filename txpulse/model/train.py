@@ -111,10 +111,12 @@ def fit_failure_model(cleaned: DataFrame, params: dict | None = None, seed: int
     indexer = FE.indexer_from_codes(codes)
     stages = preparation_stages(indexer)
     prepared = PipelineModel(stages=stages).transform(cleaned)
+    # Boosting makes several passes per round: cache the frame in balanced
+    # partitions, one per core of the cluster, so every pass is one wave of tasks.
     data = prepared.select(
         S.ROW_ID, (~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int").alias(S.TARGET),
         FE.holdout_flag(S.ROW_ID, seed, test_share).alias("is_test"), FEATURES_COL,
-    ).persist()
+    ).repartition(spark.sparkContext.defaultParallelism).persist()
     counts = data.groupBy("is_test").count().collect()
     n = {r["is_test"]: r["count"] for r in counts}
     train = data.filter(F.col("is_test") == 0)

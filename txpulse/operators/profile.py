@@ -59,25 +59,25 @@ def _moments(long: DataFrame) -> DataFrame:
 def exact_quantiles(long: DataFrame, qs=QUARTILES, group: str = "column_name", value: str = "value") -> DataFrame:
     """Linearly interpolated quantiles (position q(n-1) among the sorted values)
     per group, from a value histogram: the group-by folds repeated values before
-    the shuffle, and the running count runs over distinct values only."""
+    the shuffle, the running count runs over distinct values only, and one
+    aggregation reads every quantile off it."""
     hist = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (hist.withColumn("_end", F.sum("_c").over(w))
               .withColumn("_start", F.col("_end") - F.col("_c"))
               .withColumn("_n", F.sum("_c").over(Window.partitionBy(group))))
-    out = None
+    picks, names = [], []
     for q in qs:
         pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        at_lo = F.when((F.col("_start") <= lo) & (lo < F.col("_end")), F.col(value))
-        at_hi = F.when((F.col("_start") <= hi) & (hi < F.col("_end")), F.col(value))
-        part = ranked.groupBy(group).agg(F.max(at_lo).alias("_lo"), F.max(at_hi).alias("_hi"),
-                                         F.first(pos).alias("_pos"))
         name = f"p{int(round(q * 100))}"
-        part = part.select(group, (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
-                           .alias(name))
-        out = part if out is None else out.join(part, group)
-    return out
+        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            picks.append(F.max(F.when((F.col("_start") <= at) & (at < F.col("_end")), F.col(value)))
+                         .alias(f"_{name}_{side}"))
+        picks.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
+        names.append(name)
+    agg = ranked.groupBy(group).agg(*picks)
+    return agg.select(group, *[
+        (F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n) for n in names])
 
 
 def profile_numeric(df: DataFrame, columns=tuple(S.NUMERIC_PARTS)) -> DataFrame:

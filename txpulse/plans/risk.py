@@ -22,12 +22,14 @@ from txpulse.model import alerts as AL
 from txpulse.model import evaluate as EV
 from txpulse.model import features as FE
 from txpulse.model.train import DEFAULT_PARAMS, FailureModel, Training, fit_failure_model
+from txpulse.functions import normalize_type
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
 from txpulse.session import code_fingerprint, run_tag, shared_folder
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
+_FRAMES: dict[tuple[int, str], DataFrame] = {}
 
 
 def now_iso() -> str:
@@ -61,12 +63,22 @@ def failure_model(spark: SparkSession, data_dir: str, params: dict | None = None
     try:
         model = FailureModel.load(spark, path)
     except Exception:
-        train_and_save(cleaned_history(spark, data_dir), path, params)
+        training = train_and_save(cleaned_history(spark, data_dir), path, params)
         model = FailureModel.load(spark, path)
+        # The training frame (features, label, split) is still cached: reuse it.
+        _FRAMES[(id(spark), path)] = training.data
     _LOADED[(id(spark), path)] = model
     return model
 
 
+def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_id, target, is_test, features`` of the cleaned history for the
+    data folder's model (the training frame when it was fitted in this session)."""
+    model = failure_model(spark, data_dir)
+    frame = _FRAMES.get((id(spark), model_path(spark, data_dir)))
+    return frame if frame is not None else model_frame(model, cleaned_history(spark, data_dir))
+
+
 def model_frame(model: FailureModel, cleaned: DataFrame) -> DataFrame:
     """``row_id, target, is_test, features`` for cleaned rows, through the saved
     pipeline's preparation stages."""
@@ -79,7 +91,7 @@ def model_frame(model: FailureModel, cleaned: DataFrame) -> DataFrame:
 def holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows with target, failure probability and predicted class."""
     model = failure_model(spark, data_dir)
-    frame = model_frame(model, cleaned_history(spark, data_dir)).filter(F.col("is_test") == 1)
+    frame = labelled_frame(spark, data_dir).filter(F.col("is_test") == 1)
     scored = model.trees_model.transform(frame)
     p = vector_to_array("probability")[1]
     return scored.select(S.ROW_ID, S.TARGET, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
@@ -87,15 +99,26 @@ def holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dictionaries and features ------------------------------------------------------------
 
+def history_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionaries of the cleaned history.
+
+    Repeat removal drops only rows whose every value another row also has, so
+    the distinct values of each column are those of the raw log with the type
+    clean-up applied; reading them there skips the repeat-removal shuffle."""
+    raw = inputs.trx_log(spark, data_dir)
+    return FE.category_codes(raw.select(*[normalize_type(c).alias(c) if c == S.TYPE else F.col(c)
+                                          for c in S.CATEGORY_COLUMNS]))
+
+
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of channel, device, transaction code and type, fitted on the cleaned history."""
-    return FE.category_codes(cleaned_history(spark, data_dir))
+    return history_codes(spark, data_dir)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure label and the eight ordered features of every cleaned transaction."""
     cleaned = cleaned_history(spark, data_dir)
-    return FE.feature_matrix(cleaned, FE.indexer_from_codes(FE.category_codes(cleaned)))
+    return FE.feature_matrix(cleaned, FE.indexer_from_codes(history_codes(spark, data_dir)))
 
 
 def cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +129,7 @@ def cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ordered features of the scoring batch; unseen labels get the
     dictionary size, missing parts -999."""
-    codes = FE.category_codes(cleaned_history(spark, data_dir))
+    codes = history_codes(spark, data_dir)
     return FE.feature_matrix(cleaned_batch(spark, data_dir), FE.indexer_from_codes(codes),
                              label=S.REQUEST_ID, with_target=False)
 
@@ -118,8 +141,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch labels that the dictionaries fitted on the history lack."""
-    codes = FE.category_codes(cleaned_history(spark, data_dir))
-    return FE.unseen_labels(cleaned_batch(spark, data_dir), codes)
+    return FE.unseen_labels(cleaned_batch(spark, data_dir), history_codes(spark, data_dir))
 
 
 # ---- the model -------------------------------------------------------------------------
@@ -128,9 +150,7 @@ def train_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the failure model and report train and holdout sizes,
     holdout accuracy and ROC AUC."""
     scored = holdout_scored(spark, data_dir)
-    model = failure_model(spark, data_dir)
-    frame = model_frame(model, cleaned_history(spark, data_dir))
-    sizes = frame.agg(F.count_if(F.col("is_test") == 0).cast("bigint").alias("train_rows"))
+    sizes = labelled_frame(spark, data_dir).agg(F.count_if(F.col("is_test") == 0).cast("bigint").alias("train_rows"))
     acc = EV.accuracy(scored)
     auc = EV.rank_auc(scored).select("auc")
     return sizes.crossJoin(acc).crossJoin(auc).select("train_rows", "test_rows", "accuracy", "auc")
@@ -153,7 +173,7 @@ def training_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout ROC AUC after each boosting round."""
     model = failure_model(spark, data_dir)
-    holdout = model_frame(model, cleaned_history(spark, data_dir)).filter(F.col("is_test") == 1)
+    holdout = labelled_frame(spark, data_dir).filter(F.col("is_test") == 1)
     return EV.auc_by_round(model.trees_model, holdout)
 
 
