@@ -42,3 +42,14 @@ def test_unseen_labels_get_dictionary_size(spark):
     row = FE.feature_matrix(batch, FE.indexer_from_codes(codes), "request_id", with_target=False).first()
     assert (row["channel_encoded"], row["devicenameid_encoded"], row["transactioncode_encoded"],
             row["transactiontype_encoded"]) == (2, 0, 1, 0)
+
+
+def test_align_features_fills_and_orders(spark):
+    # Made-up encoded rows without the hour column.
+    df = spark.createDataFrame([(1, 3, None, 15, 3)], "request_id bigint, channel_encoded int, minute int, "
+                                                      "finaltrxday int, finaltrxmonth int")
+    full = FE.align_features(df, FE.FEATURES, keep=["request_id"]).first()
+    assert list(full.asDict()) == ["request_id"] + FE.FEATURES
+    assert full["hour"] == -999 and full["minute"] == -999 and full["channel_encoded"] == 3
+    short = FE.align_features(df).first()
+    assert list(short.asDict()) == ["channel_encoded", "finaltrxday", "finaltrxmonth"]

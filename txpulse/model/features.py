@@ -107,3 +107,20 @@ def unseen_labels(batch: DataFrame, codes: DataFrame, columns=tuple(S.CATEGORY_C
     known = codes.select("column_name", "label")
     missing = labels.join(known, ["column_name", "label"], "left_anti")
     return missing.groupBy("column_name", "label").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
+
+
+# Features of the short form used when no feature list is given: codes, day, month.
+SHORT_FEATURES = ENCODED + [S.DAY, S.MONTH]
+
+
+def align_features(encoded: DataFrame, feature_names: list[str] | None = None, keep=()) -> DataFrame:
+    """Features in the order a model expects: every name in
+    ``feature_names`` (absent ones as -999, missing values -999).  Without a
+    list, the short form: the codes present, then day and month if present."""
+    if feature_names is None:
+        feature_names = [c for c in SHORT_FEATURES if c in encoded.columns]
+    cols = [F.col(k) for k in keep]
+    for name in feature_names:
+        value = F.col(name).cast("int") if name in encoded.columns else F.lit(None).cast("int")
+        cols.append(F.coalesce(value, F.lit(MISSING)).alias(name))
+    return encoded.select(*cols)
