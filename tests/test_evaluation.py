@@ -2,6 +2,8 @@
 
 import json
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txpulse.model import alerts as AL
@@ -80,3 +82,23 @@ def test_z_score_edges(spark):
     assert {r["channel"] for r in flagged} == {"A", "B", "C", "D", "E"}
     e = [r for r in channel_baselines(per_second).collect() if r["channel"] == "E"][0]
     assert e["stddev_tpm"] is None and e["rows"] == 1
+
+
+def _brute_auc(pairs):
+    pos = [s for t, s in pairs if t == 1]
+    neg = [s for t, s in pairs if t == 0]
+    if not pos or not neg:
+        return None
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=1), st.integers(min_value=0, max_value=30)),
+                min_size=1, max_size=120))
+def test_rank_auc_equals_brute_force(spark, pairs):
+    df = spark.createDataFrame([(t, s / 7.0) for t, s in pairs], "target int, probability double")
+    got = EV.rank_auc(df, ranges=4, single_range_limit=0).first()["auc"]
+    assert got == EV.rank_auc(df).first()["auc"] or abs(got - EV.rank_auc(df).first()["auc"]) < 1e-12
+    want = _brute_auc([(t, s / 7.0) for t, s in pairs])
+    assert (got is None and want is None) or abs(got - want) < 1e-12

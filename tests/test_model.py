@@ -53,3 +53,12 @@ def test_align_features_fills_and_orders(spark):
     assert full["hour"] == -999 and full["minute"] == -999 and full["channel_encoded"] == 3
     short = FE.align_features(df).first()
     assert list(short.asDict()) == ["channel_encoded", "finaltrxday", "finaltrxmonth"]
+
+
+def test_alert_precision_backtest_laws(spark):
+    folder = data_dir("sf0.001")
+    rows = {r["severity"]: r for r in risk.alert_precision_by_severity(spark, folder).collect()}
+    alerts = risk.score_history_risk(spark, folder, as_of="2025-03-18T00:00:00")
+    by_sev = {r["severity"]: r["count"] for r in alerts.groupBy("severity").count().collect()}
+    assert {k: v["alerts"] for k, v in rows.items()} == by_sev
+    assert all(0.0 <= v["precision"] <= 1.0 and v["failed"] <= v["alerts"] for v in rows.values())

@@ -156,17 +156,18 @@ def train_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.crossJoin(acc).crossJoin(auc).select("train_rows", "test_rows", "accuracy", "auc")
 
 
-def training_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Accuracy, per-class report, confusion matrix and top features of the model."""
-    scored = holdout_scored(spark, data_dir)
-    model = failure_model(spark, data_dir)
+def training_report(training: Training) -> dict[str, DataFrame]:
+    """Holdout accuracy, per-class report, confusion matrix, ROC AUC and top
+    features of a fresh fit."""
+    scored = training.test_scored()
+    spark = scored.sparkSession
+    top = EV.top_features(training.model.trees_model, training.model.features, 10)
     return {
         "accuracy": EV.accuracy(scored),
         "classification_report": EV.classification_report(scored),
         "confusion_matrix": EV.confusion_matrix(scored),
-        "top_features": top_features(spark, data_dir),
         "auc": EV.rank_auc(scored),
-        "trees": spark.createDataFrame([(len(model.trees_model.trees),)], "trees INT"),
+        "top_features": spark.createDataFrame(top, "rank INT, feature STRING, importance DOUBLE"),
     }
 
 
@@ -263,3 +264,20 @@ batch_labels AS ({_labels_sql('batch')})
 SELECT b.column_name, b.label, count(*) AS requests
 FROM batch_labels b LEFT JOIN codes k ON k.column_name = b.column_name AND k.label = b.label
 WHERE k.label IS NULL GROUP BY 1, 2""")
+
+
+def alert_precision_by_severity(spark: SparkSession, data_dir: str, threshold: float = AL.THRESHOLD,
+                                high_mark: float = AL.HIGH_MARK) -> DataFrame:
+    """Backtest of the alert rules: for each severity, how many cleaned
+    historical transactions would have raised it and how many of those really
+    failed (precision), to tune the threshold and the high mark."""
+    from txpulse.model.train import PROBABILITY
+    model = failure_model(spark, data_dir)
+    scored = model.score(cleaned_history(spark, data_dir))
+    p = F.col(PROBABILITY)
+    failed = (~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int")
+    alerted = scored.filter(p > threshold).select(
+        F.when(p > high_mark, F.lit("HIGH")).otherwise(F.lit("MEDIUM")).alias("severity"), failed.alias("failed"))
+    return alerted.groupBy("severity").agg(
+        F.count(F.lit(1)).cast("bigint").alias("alerts"), F.sum("failed").cast("bigint").alias("failed"),
+        F.avg("failed").alias("precision"))
