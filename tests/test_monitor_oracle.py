@@ -16,6 +16,7 @@ CASES = [
     ("cleaned_channel_anomalies", monitor.cleaned_channel_anomalies, monitor.CLEANED_CHANNEL_ANOMALIES_SQL),
     ("anomaly_episodes", monitor.anomaly_episodes, monitor.ANOMALY_EPISODES_SQL),
     ("anomaly_counts_by_channel_day", monitor.anomaly_counts_by_channel_day, monitor.ANOMALY_COUNTS_BY_CHANNEL_DAY_SQL),
+    ("channel_health_scorecard", monitor.channel_health_scorecard, monitor.CHANNEL_HEALTH_SCORECARD_SQL),
 ]
 
 

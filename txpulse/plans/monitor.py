@@ -8,6 +8,7 @@ the hot store, and derives every output from them.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -59,6 +60,7 @@ class Monitor:
         cached, _ = hot_cache(self.per_second)
         self._per_second = cached
         self.cached_rows = int(cached.agg(F.sum("rows")).first()[0] or 0)
+        logging.getLogger(__name__).info("hot store holds the metrics of %d transactions", self.cached_rows)
         return self.cached_rows
 
     def metrics(self) -> DataFrame:
@@ -213,3 +215,43 @@ def warm_metrics_append(spark: SparkSession, data_dir: str, url: str, table: str
     from txpulse.sources.jdbc import jdbc_append_once
     metrics = trailing_channel_metrics(spark, data_dir)
     return metrics, jdbc_append_once(metrics, url, table, S.ROW_ID, properties)
+
+
+def channel_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per channel and UTC day of the cleaned history: transactions,
+    failure rate, transactions flagged by the anomaly monitor and the longest
+    silence (seconds to the channel's next transaction, counted on the day the
+    silence starts; null on a channel's last second)."""
+    from txpulse.functions import utc_day
+    from txpulse.operators import reports
+    from pyspark.sql import Window
+    cleaned = clean_transactions(inputs.trx_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    mon = Monitor.on_cleaned(cleaned)
+    day = utc_day(F.timestamp_seconds(F.col(S.SECONDS)))
+    hits = A.anomalous_seconds(mon.flagged())
+    flagged = hits.groupBy(S.CHANNEL, day.alias("day")).agg(F.sum("rows").cast("bigint").alias("flagged"))
+    timed = mon.per_second.filter(F.col(S.CHANNEL).isNotNull() & F.col(S.SECONDS).isNotNull())
+    nxt = F.lead(S.SECONDS).over(Window.partitionBy(S.CHANNEL).orderBy(S.SECONDS))
+    gaps = (timed.select(S.CHANNEL, S.SECONDS, (nxt - F.col(S.SECONDS)).alias("_gap"))
+            .groupBy(S.CHANNEL, day.alias("day")).agg(F.max("_gap").cast("bigint").alias("longest_gap_seconds")))
+    summary = reports.daily_channel_summary(cleaned).filter(F.col(S.CHANNEL).isNotNull()).select(
+        S.CHANNEL, "day", "transactions", "failure_rate")
+    return (summary.join(flagged, [S.CHANNEL, "day"], "left").join(gaps, [S.CHANNEL, "day"], "left")
+            .select(S.CHANNEL, "day", "transactions", "failure_rate",
+                    F.coalesce(F.col("flagged"), F.lit(0)).cast("bigint").alias("flagged"), "longest_gap_seconds"))
+
+
+CHANNEL_HEALTH_SCORECARD_SQL = ("WITH " + ",\n".join([Q.CLEAN_CTES, Q.metrics_ctes("clean"), Q.baselines_cte(),
+                                                     Q.flagged_cte()]) + f""",
+daily AS (SELECT channel, CAST(transaction_datetime AS DATE) AS day, count(*) AS transactions,
+                 sum({Q.FAILURE}) / count(*) AS failure_rate
+          FROM clean WHERE transaction_datetime IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2),
+hits AS (SELECT channel, CAST(transaction_datetime AS DATE) AS day, count(*) AS flagged FROM flagged
+         WHERE volume_anomaly = 1 OR error_anomaly = 1 GROUP BY 1, 2),
+secs AS (SELECT DISTINCT channel, CAST(epoch(transaction_datetime) AS BIGINT) AS s FROM clean
+         WHERE transaction_datetime IS NOT NULL AND channel IS NOT NULL),
+nexts AS (SELECT channel, s, lead(s) OVER (PARTITION BY channel ORDER BY s) - s AS gap FROM secs),
+gaps AS (SELECT channel, CAST(to_timestamp(s) AT TIME ZONE 'UTC' AS DATE) AS day, max(gap) AS longest_gap_seconds
+         FROM nexts GROUP BY 1, 2)
+SELECT d.channel, d.day, d.transactions, d.failure_rate, coalesce(h.flagged, 0) AS flagged, g.longest_gap_seconds
+FROM daily d LEFT JOIN hits h USING (channel, day) LEFT JOIN gaps g USING (channel, day)""")
