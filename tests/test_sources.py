@@ -52,3 +52,12 @@ def test_jdbc_append_is_idempotent(spark, workdir):
     more = spark.createDataFrame([(i, "x") for i in range(40, 60)], "row_id bigint, channel string")
     assert jdbc_append_once(more, url, "m", "row_id", props) == 10
     assert spark.read.jdbc(url, "m", properties=props).count() == 60
+
+
+def test_risk_run_stops_before_writing_on_missing_input(spark, workdir):
+    from txpulse.plans.pipeline import run_risk
+    folder = data_dir("sf0.001")
+    out = f"{workdir}/risk"
+    with pytest.raises(Exception):
+        run_risk(spark, os.path.join(folder, "trx_log.parquet"), f"{workdir}/no-such-batch.parquet", out)
+    assert not os.path.exists(out)
