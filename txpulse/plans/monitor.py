@@ -45,7 +45,9 @@ class Monitor:
 
     @classmethod
     def on_cleaned(cls, cleaned: DataFrame) -> "Monitor":
-        return cls(monitor_rows(cleaned))
+        # Cleaned rows come out of a repeat-removal shuffle; keeping them costs
+        # less than running that shuffle again for the join back to the rows.
+        return cls(monitor_rows(cleaned).persist(StorageLevel.MEMORY_AND_DISK))
 
     @property
     def per_second(self) -> DataFrame:
