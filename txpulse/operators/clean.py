@@ -1,6 +1,6 @@
 """Cleaning of the raw transaction history.
 
-Order matters and follows the switch's clean-up job: exact repeats go first
+Order matters: exact repeats go first
 (the voucher still counts, so rows that differ only by voucher both survive),
 then the voucher is dropped, date parts and the packed clock time are parsed,
 a timestamp is built and the type label is unified.
