@@ -14,6 +14,7 @@ SCHEMA = "row_id bigint, channel string, transaction_datetime timestamp, transac
 
 
 def _rows(spark, items):
+    """Made-up monitor rows: (channel, seconds after midnight or None, success flag)."""
     base = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
     data = []
     for i, (ch, sec, ok) in enumerate(items):
