@@ -72,3 +72,17 @@ def _brute(items):
 def test_bucketed_frame_equals_brute_force(spark, items):
     # Small buckets make many rows cross bucket edges.
     assert _metrics(spark, items, bucket=97) == _brute(items)
+
+
+def test_plain_hour_mode_frames_hold_one_hour(spark):
+    from txpulse.operators.trailing import monitor_rows, trailing_metrics
+    from txpulse.sources.tables import apply_reading_rule
+    # Made-up log rows whose time column holds a plain hour.
+    raw = apply_reading_rule(spark.createDataFrame(
+        [(1, "ATM", "2025", "3", "3", "10", "0"), (2, "ATM", "2025", "3", "3", "10", "51"),
+         (3, "ATM", "2025", "3", "3", "10", "0"), (4, "ATM", "2025", "3", "3", "11", "0"),
+         (5, "ATM", "2025", "3", "3", "12345678", "0")],
+        "row_id bigint, channel string, finaltrxyear string, finaltrxmonth string, finaltrxday string, "
+        "finaltrxhour string, responsecode string").withColumn("transactiontype", F.lit("Monetaria")))
+    got = {r["row_id"]: r[S.TPM] for r in trailing_metrics(monitor_rows(raw, "hour")).collect()}
+    assert got == {1: 3, 2: 3, 3: 3, 4: 1, 5: None}
