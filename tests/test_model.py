@@ -62,3 +62,14 @@ def test_alert_precision_backtest_laws(spark):
     by_sev = {r["severity"]: r["count"] for r in alerts.groupBy("severity").count().collect()}
     assert {k: v["alerts"] for k, v in rows.items()} == by_sev
     assert all(0.0 <= v["precision"] <= 1.0 and v["failed"] <= v["alerts"] for v in rows.values())
+
+
+def test_history_alerts_written_by_day(spark, workdir):
+    import os
+    folder = data_dir("sf0.001")
+    out = f"{workdir}/alerts"
+    written = risk.score_history_risk(spark, folder, as_of="2025-03-18T00:00:00", out=out)
+    days = [d for d in os.listdir(out) if d.startswith("day=")]
+    assert written.count() == risk.score_history_risk(spark, folder, as_of="2025-03-18T00:00:00").count()
+    assert written.count() == 0 or len(days) > 0
+    assert "day" not in written.columns and set(written.columns) >= {"row_id", "severity", "failure_probability"}
