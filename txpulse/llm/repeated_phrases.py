@@ -7,7 +7,7 @@ two or more documents are confirmed as recurring.
 
 Documents are then streamed, block by block, through an Aho-Corasick automaton
 of the recurring phrases that its documents hold.  Each place found marks the
-windows around it, and windows are compared by 128-bit hashes over all
+windows around it, and windows are compared by 96-bit hashes over all
 documents: a window that also starts in a document with a smaller id goes.
 
 A block settles repeats among its own documents first and reports each distinct
@@ -105,7 +105,8 @@ def _window_rows(ids: np.ndarray, keys: np.ndarray, block, wanted: list[np.ndarr
     """Windows of a block that may start in another document.
 
     ``known`` rows are runs of windows that start in a smaller document of the
-    block; the others are one window each, still to be compared with all blocks.
+    block; the others are one window each, still to be compared with all blocks,
+    and leave out their end.
     """
     starts, ends, first = word_spans(block)
     sizes = ends - starts
@@ -138,11 +139,11 @@ def _window_rows(ids: np.ndarray, keys: np.ndarray, block, wanted: list[np.ndarr
     rows, last = np.concatenate([gone[heads], left]), np.concatenate([gone[tails], left])
     is_known = np.arange(len(rows)) < heads.sum()
     return {"row_id": owner[rows], "row_key": keys[text_of[rows]], "one": one[rows].view(np.int64),
-            "two": two[rows].view(np.int64), "start": (at[rows] - first[text_of[rows]]).astype(np.int32),
-            "end": (at[last] - first[text_of[last]] + window).astype(np.int32), "known": is_known}
+            "two": (two[rows] >> np.uint64(32)).astype(np.uint32).view(np.int32), "start": (at[rows] - first[text_of[rows]]).astype(np.int32),
+            "end": np.where(is_known, at[last] - first[text_of[last]] + window, 0).astype(np.int32), "known": is_known}
 
 
-_ROWS = "row_id long, row_key long, one long, two long, start int, end int, known boolean"
+_ROWS = "row_id long, row_key long, one long, two int, start int, end int, known boolean"
 
 
 def repeated_spans(rows: DataFrame, window: int = 50, phrase: int = 16, block_bytes: int = 4 << 20) -> DataFrame:
@@ -171,7 +172,8 @@ def repeated_spans(rows: DataFrame, window: int = 50, phrase: int = 16, block_by
     windows = located.select("row_id", "row_key", "text", "places").mapInArrow(stream, _ROWS)
     owner = F.min(F.when(~F.col("known"), F.col("row_id"))).over(Window.partitionBy("one", "two"))
     gone = windows.withColumn("owner", owner).where(F.col("known") | (F.col("owner") < F.col("row_id")))
-    return gone.groupBy("row_id", "row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    end = F.when(F.col("known"), F.col("end")).otherwise(F.col("start") + window).alias("end")
+    return gone.groupBy("row_id", "row_key").agg(F.collect_set(F.struct("start", end)).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
