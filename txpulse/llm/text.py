@@ -22,21 +22,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-FOLDED_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_FOLDED_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACES = b" \t\n\x0b\x0c\r"
 
 BLOCK_BYTES = 1 << 20
 
 
 def fold_case(text: Column) -> Column:
-    """Lower-case A-Z only."""
-    return F.translate(text, UPPER, UPPER.lower())
+    """Lower-case A-Z only.  In a text of ASCII characters that is what ``lower`` does, much faster."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, UPPER, UPPER.lower()))
 
 
 def folded_words(text: Column) -> Column:
     """The folded words of a text; an empty array for null."""
-    return F.coalesce(F.regexp_extract_all(fold_case(text), F.lit(FOLDED_WORD), F.lit(0)),
-                      F.array().cast("array<string>"))
+    parts = F.array_remove(F.split(fold_case(text), BETWEEN_FOLDED_WORDS), "")
+    return F.coalesce(parts, F.array().cast("array<string>"))
 
 
 def text_key(text: Column) -> Column:
