@@ -12,3 +12,13 @@ def test_monitor_command_writes_outputs(spark, workdir):
     for name in ("metrics", "baselines", "anomalies", "global_minute_dashboard", "channel_minute_dashboard",
                  "hot_snapshot"):
         assert spark.read.parquet(f"{workdir}/monitor/{name}").count() > 0
+
+
+def test_score_command_uses_a_saved_model(spark, workdir):
+    from txpulse.model.train import fit_failure_model
+    from txpulse.plans.risk import cleaned_history
+    # Few rounds: this checks the command, not the model's quality.
+    fit_failure_model(cleaned_history(spark, data_dir("sf0.001")), {"maxIter": 2}).model.save(f"{workdir}/model")
+    batch = os.path.join(data_dir("sf0.001"), "score_batch.parquet")
+    assert main(["score", "--model", f"{workdir}/model", "--score-batch", batch, "--out", f"{workdir}/scored"]) == 0
+    assert spark.read.parquet(f"{workdir}/scored/alerts").count() == spark.read.text(f"{workdir}/scored/alerts_json").count()

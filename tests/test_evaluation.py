@@ -98,7 +98,7 @@ def _brute_auc(pairs):
                 min_size=1, max_size=120))
 def test_rank_auc_equals_brute_force(spark, pairs):
     df = spark.createDataFrame([(t, s / 7.0) for t, s in pairs], "target int, probability double")
-    got = EV.rank_auc(df, ranges=4, single_range_limit=0).first()["auc"]
+    got = EV.rank_auc(df, ranges=4).first()["auc"]
     assert got == EV.rank_auc(df).first()["auc"] or abs(got - EV.rank_auc(df).first()["auc"]) < 1e-12
     want = _brute_auc([(t, s / 7.0) for t, s in pairs])
     assert (got is None and want is None) or abs(got - want) < 1e-12

@@ -91,3 +91,9 @@ def test_timestamps_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert secs == int(dt.datetime(2024, 10, 15, 12, 34, 56, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_numbers_are_truncated_toward_zero(spark):
+    texts = {"0.9999999999": 0, "-0.9999999999": 0, "59.9999999999": 59, " 7.5 ": 7, "12.x": None, "2025.0": 2025, "1e3": 1000}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number("t").alias("n")).collect()
+    assert {r["t"]: r["n"] for r in rows} == texts

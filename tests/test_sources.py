@@ -20,6 +20,18 @@ def test_csv_sink_keeps_trailing_spaces(spark, workdir):
     assert sorted(r["transactiontype"] for r in back.collect()) == [" Monetaria", "No monetaria "]
 
 
+def test_csv_keeps_line_breaks(spark, workdir):
+    texts = ["one\ntwo", 'quote " and\r\nbreak', "plain"]
+    csv_sink(spark.createDataFrame(list(enumerate(texts)), "row_id bigint, text string"), f"{workdir}/out")
+    assert sorted(r["text"] for r in csv_scan(spark, f"{workdir}/out").collect()) == sorted(texts)
+
+
+def test_log_from_csv_equals_log_from_parquet(spark, workdir):
+    log = read_trx_log(spark, os.path.join(data_dir("sf0.001"), "trx_log.parquet"))
+    csv_sink(log, f"{workdir}/trx_log.csv")
+    assert read_trx_log(spark, f"{workdir}/trx_log.csv").exceptAll(log).count() == 0
+
+
 def test_indexed_csv_scan(spark, workdir):
     path = os.path.join(workdir, "in.csv")
     with open(path, "w") as f:
@@ -54,6 +66,13 @@ def test_jdbc_append_is_idempotent(spark, workdir):
     assert spark.read.jdbc(url, "m", properties=props).count() == 60
 
 
+def test_jdbc_append_stops_on_other_errors(spark, workdir):
+    df = spark.createDataFrame([(1, "a")], "row_id bigint, channel string")
+    with pytest.raises(Exception):
+        # Without create=true the database is missing, which is not a missing table.
+        jdbc_append_once(df, f"jdbc:derby:{workdir}/none", "m", "row_id", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
 def test_risk_run_stops_before_writing_on_missing_input(spark, workdir):
     from txpulse.plans.pipeline import run_risk
     folder = data_dir("sf0.001")

@@ -1,8 +1,9 @@
 """Command-line entry: ``python -m txpulse <job> ...``.
 
-Jobs:
+Tables are Parquet, or CSV where the path ends in ``.csv``.  Jobs:
 
 * ``risk``: profile, clean, train, save, reload, score a batch, write alerts;
+* ``score``: risk alerts for a batch, from a saved model;
 * ``monitor``: trailing metrics, baselines, anomalies and dashboards of a log;
 * ``feed``: run the live-feed streaming job over a landing folder.
 """
@@ -21,6 +22,11 @@ def main(argv=None) -> int:
     r.add_argument("--score-batch", required=True)
     r.add_argument("--out", required=True)
     r.add_argument("--as-of")
+    s = sub.add_parser("score", help="risk alerts for a batch from a saved model")
+    s.add_argument("--model", required=True, help="folder of a saved failure model")
+    s.add_argument("--score-batch", required=True)
+    s.add_argument("--out", required=True)
+    s.add_argument("--as-of")
     m = sub.add_parser("monitor", help="the channel monitor")
     m.add_argument("--trx-log", required=True)
     m.add_argument("--out", required=True)
@@ -42,6 +48,16 @@ def main(argv=None) -> int:
         from txpulse.plans.pipeline import run_risk
         alerts = run_risk(spark, args.trx_log, args.score_batch, args.out, args.as_of)
         print(f"alerts: {alerts.count()}")
+    elif args.job == "score":
+        from txpulse import schema as S
+        from txpulse.model.alerts import now_iso
+        from txpulse.model.train import FailureModel
+        from txpulse.operators.clean import clean_rows
+        from txpulse.plans.risk import score_rows, write_alerts
+        from txpulse.sources.tables import read_score_batch
+        batch = clean_rows(read_score_batch(spark, args.score_batch), [S.REQUEST_ID])
+        alerts = score_rows(FailureModel.load(spark, args.model), batch, S.REQUEST_ID, args.as_of or now_iso())
+        print(f"alerts: {write_alerts(alerts, S.REQUEST_ID, args.out).count()}")
     elif args.job == "monitor":
         from txpulse.plans.monitor import Monitor
         from txpulse.sources.tables import read_trx_log

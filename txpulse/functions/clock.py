@@ -51,16 +51,6 @@ def packed_clock_timestamp(year: str, month: str, day: str, packed: str) -> Colu
         f"CAST(({p} div 10000) % 100 AS INT), CAST(({p} div 100) % 100 AS INT), 'UTC') END")
 
 
-def packed_timestamp(year, month, day, hour, minute, second) -> Column:
-    """Timestamp of a date and clock time; null if a part is missing, the date
-    does not exist, or minute or second exceeds 59 (second 60 never rolls over)."""
-    minute, second = _col(minute), _col(second)
-    return F.when(
-        (minute <= 59) & (second <= 59),
-        F.try_make_timestamp(_col(year), _col(month), _col(day), _col(hour), minute, second, F.lit(UTC)),
-    )
-
-
 def hour_timestamp(year, month, day, plain_hour) -> Column:
     """On-the-hour timestamp when the time column holds a plain hour (0..23)."""
     h = _col(plain_hour)
@@ -78,8 +68,3 @@ def epoch_seconds(ts) -> Column:
 def utc_day(ts) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
-
-
-def minute_start(ts) -> Column:
-    """The timestamp truncated to its whole minute (epoch-aligned, so UTC)."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 60) * 60)

@@ -25,11 +25,6 @@ def read_null(c) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def trim_space(c) -> Column:
-    """Remove white space (spaces, tabs, line breaks) around a text."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def number(c, data_type: str = "bigint") -> Column:
     """The number rule N(x), as ``data_type``; junk, overflow and null give null.
 
@@ -37,7 +32,9 @@ def number(c, data_type: str = "bigint") -> Column:
     integers take the direct integer cast; only text it rejects (fractions such
     as ``2025.0``, exponent forms such as ``1e3``, junk) goes through the
     slower decimal cast, whose cast to the integer type then truncates toward
-    zero.  All casts are ``try_`` casts, so junk never raises under ANSI mode.
+    zero; longer fractions are cut to nine digits first, as the decimal cast
+    would round them up.  All casts are ``try_`` casts, so junk never raises under ANSI mode.
     """
     c = _col(c)
-    return F.coalesce(c.try_cast(data_type), c.try_cast("decimal(38,9)").try_cast(data_type))
+    cut = F.regexp_replace(c, r"^(\s*[+-]?\d*\.\d{9})\d+(\s*)$", "$1$2")
+    return F.coalesce(c.try_cast(data_type), cut.try_cast("decimal(38,9)").try_cast(data_type))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
 
 ALERT_TYPE = "TRANSACTION_RISK"
-REASON = "High risk of transaction failure according to the predictive model"
+REASON = "The model expects this transaction to be declined"
 THRESHOLD = 0.3
 HIGH_MARK = 0.7
 UNKNOWN = "unknown"
@@ -16,12 +18,17 @@ UNKNOWN = "unknown"
 ALERT_COLUMNS = ["type", "severity", "timestamp", "transaction_id", "channel", "failure_probability", "reason"]
 
 
+def now_iso() -> str:
+    """The current UTC time as ISO text, used as an alert's default time."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None).isoformat()
+
+
 def risk_alerts(scored: DataFrame, id_col: str, probability: str, as_of: str, threshold: float = THRESHOLD,
-                high_mark: float = HIGH_MARK, reason: str = REASON) -> DataFrame:
+                high_mark: float = HIGH_MARK, reason: str = REASON, keep: tuple[str, ...] = ()) -> DataFrame:
     """One alert per row with probability strictly above ``threshold``:
     ``HIGH`` above ``high_mark`` (before rounding), else ``MEDIUM``; the
     probability is rounded half-even to 4 decimals; a missing code or channel
-    reads ``unknown``; ``timestamp`` is the ``as_of`` text."""
+    reads ``unknown``; ``timestamp`` is the ``as_of`` text.  Columns named in ``keep`` are carried along."""
     p = F.col(probability)
     kept = scored.filter(p > threshold)
     return kept.select(
@@ -33,6 +40,7 @@ def risk_alerts(scored: DataFrame, id_col: str, probability: str, as_of: str, th
         F.coalesce(F.col(S.CHANNEL), F.lit(UNKNOWN)).alias("channel"),
         F.bround(p, 4).alias("failure_probability"),
         F.lit(reason).alias("reason"),
+        *keep,
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ FEATURES_COL = "features"
 PROBABILITY = "probability_failure"
 PREDICTION = "predicted_failure"
 
+# Rows in one partition of the cached training frame.
+ROWS_PER_PARTITION = 500_000
+
 # Boosting settings of the failure model.
 DEFAULT_PARAMS = dict(maxIter=100, maxDepth=4, stepSize=0.1, subsamplingRate=0.8,
                       featureSubsetStrategy="0.8", seed=42, maxBins=256, lossType="logistic")
@@ -61,6 +65,17 @@ class FailureModel:
         spark.createDataFrame([(i, f) for i, f in enumerate(self.features)], "position INT, feature STRING") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
 
+    @staticmethod
+    def saved(spark: SparkSession, path: str) -> bool:
+        """Whether a whole model lies there; errors other than a missing path are raised."""
+        try:
+            spark.read.parquet(f"{path}/features")
+            return True
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
         pipeline = PipelineModel.load(f"{path}/pipeline")
@@ -112,11 +127,12 @@ def fit_failure_model(cleaned: DataFrame, params: dict | None = None, seed: int
     stages = preparation_stages(indexer)
     prepared = PipelineModel(stages=stages).transform(cleaned)
     # Boosting makes several passes per round: cache the frame in balanced
-    # partitions, one per core of the cluster, so every pass is one wave of tasks.
+    # partitions, at least one per core and more as the history grows.
+    parts = max(spark.sparkContext.defaultParallelism, cleaned.count() // ROWS_PER_PARTITION)
     data = prepared.select(
         S.ROW_ID, (~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int").alias(S.TARGET),
         FE.holdout_flag(S.ROW_ID, seed, test_share).alias("is_test"), FEATURES_COL,
-    ).repartition(spark.sparkContext.defaultParallelism).persist()
+    ).repartition(parts).persist()
     counts = data.groupBy("is_test").count().collect()
     n = {r["is_test"]: r["count"] for r in counts}
     train = data.filter(F.col("is_test") == 0)

@@ -15,6 +15,7 @@ from txpulse.operators import clean as C
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
 from txpulse.plans.monitor import raw_monitor
+from txpulse.session import scratch_path
 from txpulse.sources.csv import csv_scan, csv_sink
 
 
@@ -24,35 +25,32 @@ def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned history: repeats and voucher dropped, parts parsed, timestamp
-    built, type spellings unified.  With ``out``, the table is also written
-    there as headed CSV (overwriting, trailing spaces kept) and the written
-    table is returned."""
-    cleaned = cleaned_history(spark, data_dir)
-    if out is None:
-        return cleaned
+    built, type spellings unified.  The table is written as headed CSV
+    (overwriting, trailing spaces kept) to ``out`` or a fresh folder under the
+    shared one, and the written table is returned."""
+    cleaned, out = cleaned_history(spark, data_dir), out or scratch_path(spark, "cleaned-history")
     csv_sink(cleaned, out)
     schema = T.StructType([cleaned.schema[c] for c in S.CLEAN_COLUMNS])
     return csv_scan(spark, out, schema)
 
 
+def _written(rows: DataFrame, out: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(out)
+    return rows.sparkSession.read.parquet(out)
+
+
 def invalid_time_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cleaned rows without a timestamp, with the first reason and the raw time
-    texts; written to ``out`` (Parquet) when given."""
-    q = C.invalid_time_quarantine(inputs.trx_log(spark, data_dir))
-    if out is not None:
-        q.write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
-    return q
+    texts; written to ``out`` or a fresh folder under the shared one."""
+    rows = C.invalid_time_quarantine(inputs.trx_log(spark, data_dir))
+    return _written(rows, out or scratch_path(spark, "invalid-times"))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows dropped as repeats, with the row kept instead and the group size;
-    written to ``out`` (Parquet) when given."""
-    d = C.duplicate_rows(inputs.trx_log(spark, data_dir))
-    if out is not None:
-        d.write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
-    return d
+    written to ``out`` or a fresh folder under the shared one."""
+    rows = C.duplicate_rows(inputs.trx_log(spark, data_dir))
+    return _written(rows, out or scratch_path(spark, "duplicate-rows"))
 
 
 def near_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from txpulse.operators.clean import clean_transactions
 from txpulse.operators.trailing import monitor_rows, row_metrics, second_metrics
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
+from txpulse.session import scratch_path
 from txpulse.sources.cache import hot_cache
 
 
@@ -122,9 +123,13 @@ def channel_minute_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_monitor(spark, data_dir).channel_dashboard()
 
 
-def hot_channel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel: the metrics of its most recent transaction."""
-    return raw_monitor(spark, data_dir).snapshot()
+def hot_channel_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per channel: the metrics of its most recent transaction.  The hot store,
+    ``out`` or a fresh folder under the shared one, then holds these rows in
+    place of the earlier ones."""
+    out = out or scratch_path(spark, "hot-store")
+    raw_monitor(spark, data_dir).snapshot().write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def hour_grain_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

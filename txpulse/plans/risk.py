@@ -9,7 +9,6 @@ hash split).
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
 
@@ -21,29 +20,28 @@ from txpulse import schema as S
 from txpulse.model import alerts as AL
 from txpulse.model import evaluate as EV
 from txpulse.model import features as FE
+from txpulse.model.alerts import now_iso
 from txpulse.model.train import DEFAULT_PARAMS, FailureModel, Training, fit_failure_model
 from txpulse.functions import normalize_type
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
-from txpulse.session import code_fingerprint, run_tag, shared_folder
+from txpulse.session import code_fingerprint, files_fingerprint, run_tag, scratch_path, shared_folder
+from txpulse.sources.json_lines import json_lines_sink
+from txpulse.sources.tables import table_path
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
 _FRAMES: dict[tuple[int, str], DataFrame] = {}
 
 
-def now_iso() -> str:
-    """The current UTC time as ISO text, used as an alert's default time."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None).isoformat()
-
-
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(inputs.trx_log(spark, data_dir))
 
 
 def model_path(spark: SparkSession, data_dir: str, params: dict | None = None) -> str:
-    """Where the model fitted on ``data_dir`` with ``params`` is kept."""
-    key = repr((os.path.abspath(data_dir), sorted({**DEFAULT_PARAMS, **(params or {})}.items()), code_fingerprint()))
+    """Where the model fitted on the present history of ``data_dir`` with ``params`` is kept."""
+    history = files_fingerprint(spark, table_path(data_dir, inputs.TRX_LOG))
+    key = repr((os.path.abspath(data_dir), history, sorted({**DEFAULT_PARAMS, **(params or {})}.items()), code_fingerprint()))
     return f"{shared_folder(spark)}/txpulse/{run_tag(spark)}/models/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -60,9 +58,11 @@ def failure_model(spark: SparkSession, data_dir: str, params: dict | None = None
     cached = _LOADED.get((id(spark), path))
     if cached is not None:
         return cached
-    try:
+    if FailureModel.saved(spark, path):
         model = FailureModel.load(spark, path)
-    except Exception:
+    else:
+        # Frames cached from an earlier state of these files must not serve the new fit.
+        spark.catalog.refreshByPath(table_path(data_dir, inputs.TRX_LOG))
         training = train_and_save(cleaned_history(spark, data_dir), path, params)
         model = FailureModel.load(spark, path)
         # The training frame (features, label, split) is still cached: reuse it.
@@ -110,9 +110,13 @@ def history_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                                           for c in S.CATEGORY_COLUMNS]))
 
 
-def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer codes of channel, device, transaction code and type, fitted on the cleaned history."""
-    return history_codes(spark, data_dir)
+def category_codes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Integer codes of channel, device, transaction code and type, fitted on
+    the cleaned history and saved as the model's dictionaries in ``out`` or a
+    fresh folder under the shared one."""
+    out = out or scratch_path(spark, "category-codes")
+    history_codes(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +152,13 @@ def unseen_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the failure model and report train and holdout sizes,
-    holdout accuracy and ROC AUC."""
+    holdout accuracy and ROC AUC.  The per-class report, the confusion matrix
+    and the top features are written beside the model."""
     scored = holdout_scored(spark, data_dir)
+    reports = {"classification_report": EV.classification_report(scored),
+               "confusion_matrix": EV.confusion_matrix(scored), "top_features": top_features(spark, data_dir)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{model_path(spark, data_dir)}/report/{name}")
     sizes = labelled_frame(spark, data_dir).agg(F.count_if(F.col("is_test") == 0).cast("bigint").alias("train_rows"))
     acc = EV.accuracy(scored)
     auc = EV.rank_auc(scored).select("auc")
@@ -193,34 +202,44 @@ def failure_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scoring and alerts ------------------------------------------------------------------
 
 def score_rows(model: FailureModel, rows: DataFrame, id_col: str, as_of: str, threshold: float = AL.THRESHOLD,
-               high_mark: float = AL.HIGH_MARK) -> DataFrame:
+               high_mark: float = AL.HIGH_MARK, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alerts for cleaned rows scored by ``model``."""
     from txpulse.model.train import PROBABILITY
     scored = model.score(rows)
-    return AL.risk_alerts(scored, id_col, PROBABILITY, as_of, threshold, high_mark)
+    return AL.risk_alerts(scored, id_col, PROBABILITY, as_of, threshold, high_mark, keep=keep)
+
+
+def write_alerts(alerts: DataFrame, id_col: str, out: str) -> DataFrame:
+    """Write alerts as a table (``alerts``) and as one JSON document each
+    (``alerts_json``) under ``out``; returns the table written."""
+    alerts.write.mode("overwrite").parquet(f"{out}/alerts")
+    written = alerts.sparkSession.read.parquet(f"{out}/alerts")
+    json_lines_sink(AL.alert_json(written, id_col), f"{out}/alerts_json")
+    return written
 
 
 def score_transaction_batch(spark: SparkSession, data_dir: str, as_of: str | None = None,
                             threshold: float = AL.THRESHOLD, high_mark: float = AL.HIGH_MARK,
-                            model: FailureModel | None = None) -> DataFrame:
-    """Graded risk alerts for the scoring batch, from the saved failure model."""
+                            model: FailureModel | None = None, out: str | None = None) -> DataFrame:
+    """Graded risk alerts for the scoring batch, from the saved failure model;
+    written to ``out`` or a fresh folder under the shared one."""
     model = model or failure_model(spark, data_dir)
-    return score_rows(model, cleaned_batch(spark, data_dir), S.REQUEST_ID, as_of or now_iso(), threshold, high_mark)
+    alerts = score_rows(model, cleaned_batch(spark, data_dir), S.REQUEST_ID, as_of or now_iso(), threshold, high_mark)
+    return write_alerts(alerts, S.REQUEST_ID, out or scratch_path(spark, "batch-alerts"))
 
 
 def score_history_risk(spark: SparkSession, data_dir: str, as_of: str | None = None, out: str | None = None,
                        threshold: float = AL.THRESHOLD) -> DataFrame:
-    """Backtest: alerts for every cleaned historical transaction.  With ``out``
-    the alerts are written there partitioned by the transaction's UTC day."""
+    """Backtest: alerts for every cleaned historical transaction, written by the
+    transaction's UTC day to ``out`` or a fresh folder under the shared one.
+    All days of an earlier run there are replaced."""
     from txpulse.functions import utc_day
     model = failure_model(spark, data_dir)
-    cleaned = cleaned_history(spark, data_dir)
-    alerts = score_rows(model, cleaned, S.ROW_ID, as_of or now_iso(), threshold)
-    if out is None:
-        return alerts
-    days = cleaned.select(S.ROW_ID, utc_day(S.DATETIME).alias("day"))
-    alerts.join(days, S.ROW_ID).write.mode("overwrite").partitionBy("day").parquet(out)
-    return spark.read.parquet(out).drop("day")
+    rows = cleaned_history(spark, data_dir).withColumn("day", utc_day(S.DATETIME))
+    alerts = score_rows(model, rows, S.ROW_ID, as_of or now_iso(), threshold, keep=("day",))
+    out = out or scratch_path(spark, "history-alerts")
+    alerts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(out)
+    return spark.read.schema(alerts.schema).parquet(out).drop("day")
 
 
 # Reference SQL of the dictionaries and features.

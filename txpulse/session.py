@@ -6,9 +6,13 @@ The library never creates a session behind a caller's back: jobs receive one.
 
 from __future__ import annotations
 
+import hashlib
+import importlib.util
+import pkgutil
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on; callers may override any of them.
 DEFAULT_CONF = {
@@ -67,12 +71,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def code_fingerprint() -> str:
     """A short hash of the library's source, so that results saved by one
-    version of the code (models, replayed runs) are never reused by another."""
-    import hashlib
-    import pathlib
-    root = pathlib.Path(__file__).parent
+    version of the code (models, replayed runs) are never reused by another.
+    Sources are asked of each module's loader, which works in a zip as well."""
+    import txpulse
+    names = sorted(m.name for m in pkgutil.walk_packages(txpulse.__path__, "txpulse."))
     h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.relative_to(root).as_posix().encode())
-        h.update(f.read_bytes())
+    for name in names:
+        spec = importlib.util.find_spec(name)
+        h.update(f"{name}\n{spec.loader.get_source(name) or ''}".encode())
     return h.hexdigest()[:12]
+
+
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short hash of the names, sizes and times of Parquet tables' files, so
+    that results saved for replaced data are never reused."""
+    def state(path: str):
+        files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size",
+                                                "_metadata.file_modification_time").distinct()
+        return files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+    return hashlib.sha1(repr([tuple(state(p)) for p in paths]).encode()).hexdigest()[:12]

@@ -6,11 +6,11 @@ from txpulse.sources.tables import (
 )
 from txpulse.sources.csv import csv_scan, csv_scan_indexed, csv_sink
 from txpulse.sources.cache import hot_cache
-from txpulse.sources.jdbc import jdbc_append, jdbc_append_once
+from txpulse.sources.jdbc import jdbc_append_once
 from txpulse.sources.json_lines import json_lines_sink
 
 __all__ = [
     "read_trx_log", "read_trx_feed", "read_score_batch", "read_table", "apply_reading_rule", "require_columns",
-    "MissingColumnsError", "csv_scan", "csv_scan_indexed", "csv_sink", "hot_cache", "jdbc_append",
+    "MissingColumnsError", "csv_scan", "csv_scan_indexed", "csv_sink", "hot_cache",
     "jdbc_append_once", "json_lines_sink",
 ]

@@ -36,25 +36,26 @@ def apply_reading_rule(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, declared: T.StructType, required=None,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str | None = None) -> DataFrame:
     """Read a table with a declared schema after checking its columns.
 
-    Parquet footers are read without scanning data; for CSV the header is read.
-    Columns of the declared schema that the file lacks and that are not
-    required come back as nulls.
+    ``fmt`` is ``parquet`` or ``csv``; by default it follows the path's ending.
+    Parquet footers are read without scanning data.  A CSV has a header and its
+    first column labels the rows, whatever its name.  Columns of the declared
+    schema that the file lacks and that are not required come back as nulls.
     """
+    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
+    required = required if required is not None else declared.fieldNames()
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema.fieldNames()
-        reader = spark.read.schema(declared).parquet
-    elif fmt == "csv":
-        found = spark.read.option("header", True).csv(path).schema.fieldNames()
-
-        def reader(p):
-            return spark.read.schema(declared).option("header", True).option("enforceSchema", False).csv(p)
-    else:
+        require_columns(spark.read.parquet(path).schema.fieldNames(), required, path)
+        return apply_reading_rule(spark.read.schema(declared).parquet(path))
+    if fmt != "csv":
         raise ValueError(f"unsupported format {fmt!r}")
-    require_columns(found, required if required is not None else declared.fieldNames(), path)
-    return apply_reading_rule(reader(path))
+    from txpulse.sources.csv import csv_scan_indexed
+    rows = csv_scan_indexed(spark, path, declared.fieldNames()[0])
+    require_columns(rows.columns, required, path)
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                         for f in declared.fields])
 
 
 def table_path(folder: str, name: str) -> str:
