@@ -15,6 +15,9 @@ from txpulse.llm import contamination, language, licenses, mixing, quality_net,
 from txpulse.llm import secrets, simhash
 from txpulse.llm.text import read_documents
 
+#: Labels (under 50 bytes each) that may be broadcast.
+BROADCAST_LABELS = 5_000_000
+
 #: A score from this on predicts label 1.
 GOOD_SCORE = 0.7
 
@@ -28,6 +31,12 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(_remainder(folds) == fold, F.lit(False)).alias("held_out")
 
 
+def _beside_texts(rows: DataFrame) -> DataFrame:
+    """Labels to be joined to documents: broadcast as long as they are few, so
+    that the texts stay where they are."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_LABELS else rows
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -46,7 +55,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     quarters of the labels; ``predicted`` is 1 from a score of 0.7 on."""
     documents = read_documents(spark, data_dir)
     labels = read_documents(spark, data_dir, "labels").select("doc_id", "quality")
-    labelled = documents.select("doc_id", "text").join(labels.where(_remainder(4) != 2), "doc_id")
+    labelled = documents.select("doc_id", "text").join(_beside_texts(labels.where(_remainder(4) != 2)), "doc_id")
     network = quality_net.train_quality_network(labelled)
     score = quality_net.quality_score(network, F.col("text"))
     return documents.select("doc_id", _held_out(4, 2), score.alias("score")).withColumn(
@@ -67,7 +76,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     good and not toxic are the trusted texts."""
     documents = read_documents(spark, data_dir)
     good = read_documents(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    trusted = documents.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    trusted = documents.select("doc_id", "text").join(_beside_texts(good), "doc_id", "left_semi")
     return quality_rules.apply_quality_rules(documents, trusted).select("doc_id", "rules.*")
 
 
