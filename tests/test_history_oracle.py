@@ -7,6 +7,7 @@ from txpulse.plans import history as H
 
 CASES = [
     ("clean_transactions", H.clean_transactions, H.CLEAN_TRANSACTIONS_SQL),
+    ("history_refresh", H.history_refresh, H.HISTORY_REFRESH_SQL),
     ("invalid_time_quarantine", H.invalid_time_quarantine, H.INVALID_TIME_QUARANTINE_SQL),
     ("duplicate_rows", H.duplicate_rows, H.DUPLICATE_ROWS_SQL),
     ("near_duplicate_rows", H.near_duplicate_rows, H.NEAR_DUPLICATE_ROWS_SQL),

@@ -15,6 +15,7 @@ CASES = [
     ("hour_grain_channel_metrics", monitor.hour_grain_channel_metrics, monitor.HOUR_GRAIN_CHANNEL_METRICS_SQL),
     ("cleaned_channel_anomalies", monitor.cleaned_channel_anomalies, monitor.CLEANED_CHANNEL_ANOMALIES_SQL),
     ("anomaly_episodes", monitor.anomaly_episodes, monitor.ANOMALY_EPISODES_SQL),
+    ("episode_causes", monitor.episode_causes, monitor.EPISODE_CAUSES_SQL),
     ("anomaly_counts_by_channel_day", monitor.anomaly_counts_by_channel_day, monitor.ANOMALY_COUNTS_BY_CHANNEL_DAY_SQL),
     ("channel_health_scorecard", monitor.channel_health_scorecard, monitor.CHANNEL_HEALTH_SCORECARD_SQL),
 ]

@@ -9,6 +9,7 @@ CASES = [
     ("category_codes", risk.category_codes, risk.CATEGORY_CODES_SQL),
     ("feature_matrix", risk.feature_matrix, risk.FEATURE_MATRIX_SQL),
     ("score_batch_features", risk.score_batch_features, risk.SCORE_BATCH_FEATURES_SQL),
+    ("feature_drift", risk.feature_drift, risk.FEATURE_DRIFT_SQL),
     ("unseen_category_labels", risk.unseen_category_labels, risk.UNSEEN_CATEGORY_LABELS_SQL),
 ]
 

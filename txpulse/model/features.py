@@ -10,7 +10,7 @@ and the month.  Any missing feature is -999.
 from __future__ import annotations
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
@@ -76,11 +76,11 @@ def encode(df: DataFrame, indexer: list[StringIndexerModel]) -> DataFrame:
                                          for c in S.CATEGORY_COLUMNS])
 
 
-def feature_matrix(cleaned: DataFrame, indexer: list[StringIndexerModel], label: str = S.ROW_ID,
+def feature_matrix(cleaned: DataFrame, indexer: list[StringIndexerModel], label: str | Column = S.ROW_ID,
                    with_target: bool = True) -> DataFrame:
     """``label, [target,] <8 features>``: codes and time parts, -999 for missing."""
     enc = encode(cleaned, indexer)
-    cols = [F.col(label)]
+    cols = [F.col(label) if isinstance(label, str) else label]
     if with_target:
         cols.append((~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int").alias(S.TARGET))
     cols += [F.coalesce(F.col(c), F.lit(MISSING)).cast("int").alias(c) for c in ENCODED]
@@ -124,3 +124,33 @@ def align_features(encoded: DataFrame, feature_names: list[str] | None = None, k
         value = F.col(name).cast("int") if name in encoded.columns else F.lit(None).cast("int")
         cols.append(F.coalesce(value, F.lit(MISSING)).alias(name))
     return encoded.select(*cols)
+
+
+def feature_counts(cleaned: DataFrame, indexer: list[StringIndexerModel], rows: str, missing: str) -> DataFrame:
+    """``feature, value`` with how many rows hold the value and how many of them lack the input."""
+    features = feature_matrix(cleaned, indexer, F.struct(*S.CATEGORY_COLUMNS).alias("texts"), with_target=False)
+    absent = {f"{c}_encoded": F.col(f"texts.{c}").isNull() for c in S.CATEGORY_COLUMNS}
+    return features.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"),
+                 absent.get(f, F.col(f) == MISSING).cast("long").alias("absent"))
+        for f in FEATURES])).alias("f")).groupBy("f.feature", "f.value").agg(
+            F.count(F.lit(1)).alias(rows), F.sum("f.absent").alias(missing))
+
+
+def feature_drift(history: DataFrame, batch: DataFrame, indexer: list[StringIndexerModel]) -> DataFrame:
+    """Per feature, the share of missing inputs in both sets of cleaned rows and
+    how far their mixes of values are apart: 0 for equal mixes, 1 for no common
+    value.  A set without rows makes its own share and the drift null."""
+    counts = feature_counts(history, indexer, "_h", "_h_missing").unionByName(
+        feature_counts(batch, indexer, "_b", "_b_missing"), allowMissingColumns=True)
+    # One more row for each feature, which counts nothing, so that all are reported.
+    every = history.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
+    sums = ["_h", "_h_missing", "_b", "_b_missing"]
+    values = counts.unionByName(every, allowMissingColumns=True).groupBy("feature", "value").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
+    whole = Window.partitionBy("feature")
+    apart = F.abs(F.try_divide("_h", F.sum("_h").over(whole)) - F.try_divide("_b", F.sum("_b").over(whole)))
+    return values.withColumn("_apart", apart).groupBy("feature").agg(
+        F.try_divide(F.sum("_h_missing"), F.sum("_h")).alias("history_missing"),
+        F.try_divide(F.sum("_b_missing"), F.sum("_b")).alias("batch_missing"),
+        (F.sum("_apart") / 2).alias("drift"))

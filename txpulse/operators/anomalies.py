@@ -9,11 +9,12 @@ by its number of rows, which gives exactly the row-level statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
 from txpulse.functions import utc_day
+from txpulse.functions.clock import epoch_seconds
 from txpulse.operators.trailing import ROWS, SUCCESSES
 
 Z_LIMIT = 3.0
@@ -122,26 +123,67 @@ def anomaly_counts_by_day(flagged: DataFrame, key: str = S.CHANNEL) -> DataFrame
                            for c in ("flagged", "volume_flags", "error_flags", "both_flags")])
 
 
+def _join_runs(runs: DataFrame, within: list[str], gap_seconds: int, totals: list[str]) -> DataFrame:
+    """Join runs (``first`` to ``last``, in seconds) of one group that start at
+    most ``gap_seconds`` after the one before has ended, adding up ``totals``."""
+    order = Window.partitionBy(*within).orderBy("first")
+    apart = F.col("first") - F.lag("last").over(order) > gap_seconds
+    numbered = runs.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn(
+        "_run", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*within, "_run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in totals]).drop("_run")
+
+
 def anomaly_episodes(flagged: DataFrame, gap_seconds: int = 300, key: str = S.CHANNEL) -> DataFrame:
     """Incidents: per key, maximal runs of anomalous seconds in which each lies
     at most ``gap_seconds`` after the previous one.
 
-    Rows of one second always share an episode, so the runs are found on the
-    compact per-second table (lag, gap flag, running sum) and rows are counted
-    by weight.
+    Rows of one second always share an episode, so seconds are joined, with
+    their rows as weights: first within each key and day, then the few runs of
+    the days, so that no task holds all seconds of a busy key.
     """
-    from pyspark.sql import Window
-    hits = anomalous_seconds(flagged).select(key, S.SECONDS, ROWS, "volume_anomaly", "error_anomaly")
-    order = Window.partitionBy(key).orderBy(S.SECONDS)
-    prev = F.lag(S.SECONDS).over(order)
-    starts = hits.withColumn("_new", F.when(prev.isNull() | (F.col(S.SECONDS) - prev > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_episode", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    w = F.col(ROWS)
-    return numbered.groupBy(key, "_episode").agg(
-        F.timestamp_seconds(F.min(S.SECONDS)).alias("episode_start"),
-        F.timestamp_seconds(F.max(S.SECONDS)).alias("episode_end"),
-        F.sum(w).cast("bigint").alias("rows"),
-        F.sum(w * F.col("volume_anomaly")).cast("bigint").alias("volume_flags"),
-        F.sum(w * F.col("error_anomaly")).cast("bigint").alias("error_flags"),
-    ).drop("_episode")
+    w, second = F.col(ROWS), F.col(S.SECONDS)
+    totals = {"rows": w, "volume_flags": w * F.col("volume_anomaly"), "error_flags": w * F.col("error_anomaly")}
+    seconds = anomalous_seconds(flagged).select(
+        key, F.floor(second / 86400).alias("_day"), second.alias("first"), second.alias("last"),
+        *[value.alias(name) for name, value in totals.items()])
+    by_day = _join_runs(seconds, [key, "_day"], gap_seconds, list(totals))
+    return _join_runs(by_day, [key], gap_seconds, list(totals)).select(
+        key, F.timestamp_seconds("first").alias("episode_start"), F.timestamp_seconds("last").alias("episode_end"),
+        *[F.col(c).cast("bigint").alias(c) for c in totals])
+
+
+def episode_causes(rows: DataFrame, episodes: DataFrame, frame_seconds: int = 60, key: str = S.CHANNEL) -> DataFrame:
+    """Response codes of each episode's transactions beside the key's usual mix.
+
+    rows: transactions with the key, a timestamp and a parsed response code.  An
+    episode's transactions reach back ``frame_seconds`` before its start, since
+    the trailing metrics of its first second cover them.  ``usual_share`` comes
+    from the key's timed rows outside all episodes: 0 for a code that is absent
+    there, null without such rows.
+
+    Rows are counted per key, second and code first; the counts meet the
+    episodes on key and hour.
+    """
+    code, hour = S.RESPONSE, F.floor(F.col("_s") / 3600)
+    counts = (rows.where(F.col(key).isNotNull() & F.col(S.DATETIME).isNotNull())
+              .groupBy(key, epoch_seconds(S.DATETIME).alias("_s"), code).agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("_hour", hour))
+    begin, end = epoch_seconds("episode_start") - frame_seconds, epoch_seconds("episode_end")
+    spans = episodes.select(key, "episode_start", "episode_end", begin.alias("_begin"), end.alias("_end"),
+                            F.explode(F.sequence(F.floor(begin / 3600), F.floor(end / 3600))).alias("_hour"))
+    c, e = counts.alias("c"), spans.alias("e")
+    inside = ((F.col(f"c.{key}") == F.col(f"e.{key}")) & (F.col("c._hour") == F.col("e._hour"))
+              & F.col("c._s").between(F.col("e._begin"), F.col("e._end")))
+    mix = (c.join(e, inside, "left").groupBy(f"c.{key}", "e.episode_start", "e.episode_end", f"c.{code}")
+           .agg(F.sum("c.rows").alias("rows")))
+    # Codes of one key: the usual rows have no episode, and there is one such row for each code.
+    usual = F.col("episode_start").isNull()
+    usual_rows = F.sum(F.when(usual, F.col("rows")))
+    shares = mix.withColumns({
+        "share": F.col("rows") / F.sum("rows").over(Window.partitionBy(key, "episode_start")),
+        "_code_rows": F.coalesce(usual_rows.over(Window.partitionBy(key, code)), F.lit(0)),
+        "_usual_rows": usual_rows.over(Window.partitionBy(key)),
+    })
+    return shares.where(~usual).select(key, "episode_start", "episode_end", code, "rows", "share",
+                                       (F.col("_code_rows") / F.col("_usual_rows")).alias("usual_share"))

@@ -17,6 +17,7 @@ from txpulse.plans import sql_fragments as Q
 from txpulse.plans.monitor import raw_monitor
 from txpulse.session import scratch_path
 from txpulse.sources.csv import csv_scan, csv_sink
+from txpulse.streaming.arrivals import earliest_copies
 
 
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,14 @@ def clean_transactions(spark: SparkSession, data_dir: str, out: str | None = Non
     return csv_scan(spark, out, schema)
 
 
+def history_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The cleaned history with the live day added, late and untimed records
+    too.  The whole table is written to ``out`` or a fresh folder under the
+    shared one, so adding the same day again leaves it as it was."""
+    feed = earliest_copies(inputs.trx_feed(spark, data_dir))
+    return _written(C.refresh_history(inputs.trx_log(spark, data_dir), feed), out or scratch_path(spark, "history"))
+
+
 def _written(rows: DataFrame, out: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(out)
     return rows.sparkSession.read.parquet(out)
@@ -146,6 +155,17 @@ def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_TRANSACTIONS_SQL = Q.WITH_CLEAN + f"SELECT {Q.CLEAN_SELECT} FROM clean"
 
+HISTORY_REFRESH_SQL = "WITH " + ",\n".join([
+    Q.RAW_LOG, Q.raw_cte("raw_feed", "trx_feed", extra=["arrived_at"])]) + f""",
+records AS (SELECT 'log' AS source, row_id, {', '.join(Q.TEXT_COLUMNS)} FROM raw_log
+            UNION ALL
+            SELECT 'feed', row_id, {', '.join(Q.TEXT_COLUMNS)} FROM raw_feed
+            QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY arrived_at) = 1),
+firsts AS (SELECT * FROM records
+           QUALIFY row_number() OVER (PARTITION BY {', '.join(Q.TEXT_COLUMNS)} ORDER BY source DESC, row_id) = 1),
+{Q.parsed_cte("refreshed", "firsts", "source, row_id")}
+SELECT source, {Q.CLEAN_SELECT} FROM refreshed"""
+
 INVALID_TIME_QUARANTINE_SQL = Q.WITH_CLEAN + """SELECT c.row_id,
        CASE WHEN c.finaltrxyear IS NULL OR c.finaltrxmonth IS NULL OR c.finaltrxday IS NULL OR c.finaltrxhour IS NULL
                  OR c.finaltrxhour < 0 THEN 'unparsed'

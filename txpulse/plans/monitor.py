@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from txpulse import schema as S
 from txpulse.operators import anomalies as A
 from txpulse.operators import dashboards as D
-from txpulse.operators.clean import clean_transactions
+from txpulse.operators.clean import clean_transactions, parse_parts
 from txpulse.operators.trailing import monitor_rows, row_metrics, second_metrics
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
@@ -148,6 +148,12 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.anomaly_episodes(raw_monitor(spark, data_dir).flagged())
 
 
+def episode_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What went wrong in each incident: its response codes against the channel's usual mix."""
+    rows = parse_parts(inputs.trx_log(spark, data_dir)).select(S.CHANNEL, S.DATETIME, S.RESPONSE)
+    return A.episode_causes(rows, anomaly_episodes(spark, data_dir))
+
+
 def anomaly_counts_by_channel_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily anomalous transactions per channel, by kind."""
     return A.anomaly_counts_by_day(raw_monitor(spark, data_dir).flagged())
@@ -195,7 +201,7 @@ CLEANED_CHANNEL_ANOMALIES_SQL = ("WITH " + ",\n".join([Q.CLEAN_CTES, Q.metrics_c
                                                        Q.flagged_cte()])
                                  + f"\nSELECT {Q.ANOMALY_SELECT} FROM flagged WHERE volume_anomaly = 1 OR error_anomaly = 1")
 
-ANOMALY_EPISODES_SQL = Q.WITH_RAW_ANOMALIES.rstrip() + """,
+_WITH_EPISODES = Q.WITH_RAW_ANOMALIES.rstrip() + """,
 hits AS (SELECT * FROM flagged WHERE volume_anomaly = 1 OR error_anomaly = 1),
 gaps AS (SELECT *, CASE WHEN lag(transaction_datetime) OVER (PARTITION BY channel ORDER BY transaction_datetime) IS NULL
                           OR epoch(transaction_datetime) - epoch(lag(transaction_datetime) OVER (PARTITION BY channel
@@ -203,10 +209,27 @@ gaps AS (SELECT *, CASE WHEN lag(transaction_datetime) OVER (PARTITION BY channe
          FROM hits),
 numbered AS (SELECT *, sum(new_episode) OVER (PARTITION BY channel ORDER BY transaction_datetime
                                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
-             FROM gaps)
-SELECT channel, min(transaction_datetime) AS episode_start, max(transaction_datetime) AS episode_end,
+             FROM gaps),
+episodes AS (SELECT channel, min(transaction_datetime) AS episode_start, max(transaction_datetime) AS episode_end,
        count(*) AS rows, sum(volume_anomaly) AS volume_flags, sum(error_anomaly) AS error_flags
-FROM numbered GROUP BY channel, episode"""
+FROM numbered GROUP BY channel, episode)"""
+
+ANOMALY_EPISODES_SQL = _WITH_EPISODES + "\nSELECT * FROM episodes"
+
+EPISODE_CAUSES_SQL = _WITH_EPISODES + """,
+spans AS (SELECT r.channel, r.responsecode, e.episode_start, e.episode_end
+          FROM raw_parsed r LEFT JOIN episodes e ON r.channel = e.channel
+           AND r.transaction_datetime BETWEEN e.episode_start - INTERVAL 60 SECOND AND e.episode_end
+          WHERE r.channel IS NOT NULL AND r.transaction_datetime IS NOT NULL),
+usual AS (SELECT channel, responsecode, count(*) AS n FROM spans WHERE episode_start IS NULL GROUP BY ALL),
+totals AS (SELECT channel, sum(n) AS n FROM usual GROUP BY channel),
+mix AS (SELECT channel, episode_start, episode_end, responsecode, count(*) AS rows
+        FROM spans WHERE episode_start IS NOT NULL GROUP BY ALL)
+SELECT m.channel, m.episode_start, m.episode_end, m.responsecode, m.rows,
+       m.rows / sum(m.rows) OVER (PARTITION BY m.channel, m.episode_start) AS share,
+       CASE WHEN t.n > 0 THEN coalesce(u.n, 0) / t.n END AS usual_share
+FROM mix m LEFT JOIN totals t ON t.channel = m.channel
+LEFT JOIN usual u ON u.channel = m.channel AND u.responsecode IS NOT DISTINCT FROM m.responsecode"""
 
 ANOMALY_COUNTS_BY_CHANNEL_DAY_SQL = Q.WITH_RAW_ANOMALIES + """SELECT channel, CAST(transaction_datetime AS DATE) AS day,
        count(*) AS flagged, sum(volume_anomaly) AS volume_flags, sum(error_anomaly) AS error_flags,

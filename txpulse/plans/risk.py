@@ -138,6 +138,12 @@ def score_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
                              label=S.REQUEST_ID, with_target=False)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the scoring batch has moved from the history."""
+    indexer = FE.indexer_from_codes(history_codes(spark, data_dir))
+    return FE.feature_drift(cleaned_history(spark, data_dir), cleaned_batch(spark, data_dir), indexer)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned transaction's side of the 25% holdout (seed 42)."""
     return FE.holdout_split(cleaned_history(spark, data_dir))
@@ -285,6 +291,30 @@ FROM batch_labels b LEFT JOIN codes k ON k.column_name = b.column_name AND k.lab
 WHERE k.label IS NULL GROUP BY 1, 2""")
 
 
+_FEATURE_NAMES = [f"{c}_encoded" for c in _CATEGORIES] + ["hour", "minute", "finaltrxday", "finaltrxmonth"]
+
+
+def _feature_values_sql(features: str, source: str, label: str) -> str:
+    absent = {f"{c}_encoded": f"s.{c} IS NULL" for c in _CATEGORIES}
+    return "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, f.{f} AS value, {absent.get(f, f'f.{f} = -999')} AS absent "
+        f"FROM {features} f JOIN {source} s USING ({label})" for f in _FEATURE_NAMES)
+
+
+FEATURE_DRIFT_SQL = (Q.WITH_CLEAN.rstrip() + _CODES_CTE + _BATCH_CTES + f""",
+hf AS ({_features_sql('clean', 'row_id', False)}),
+bf AS ({_features_sql('batch', 'request_id', False)}),
+hv AS ({_feature_values_sql('hf', 'clean', 'row_id')}),
+bv AS ({_feature_values_sql('bf', 'batch', 'request_id')}),
+hs AS (SELECT feature, value, count(*) / (SELECT count(*) FROM clean) AS share FROM hv GROUP BY 1, 2),
+bs AS (SELECT feature, value, count(*) / (SELECT count(*) FROM batch) AS share FROM bv GROUP BY 1, 2),
+drifts AS (SELECT feature, sum(abs(coalesce(hs.share, 0) - coalesce(bs.share, 0))) / 2 AS drift
+           FROM hs FULL JOIN bs USING (feature, value) GROUP BY feature)
+SELECT feature, (SELECT avg(absent::INT) FROM hv WHERE hv.feature = d.feature) AS history_missing,
+       (SELECT avg(absent::INT) FROM bv WHERE bv.feature = d.feature) AS batch_missing, drift
+FROM drifts d""")
+
+
 def alert_precision_by_severity(spark: SparkSession, data_dir: str, threshold: float = AL.THRESHOLD,
                                 high_mark: float = AL.HIGH_MARK) -> DataFrame:
     """Backtest of the alert rules: for each severity, how many cleaned
