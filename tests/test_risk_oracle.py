@@ -19,3 +19,11 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, sql):
     folder = data_dir(scale)
     assert_same(spark_pdf(job(spark, folder)), run_sql(sql, folder))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_model_decay_counts_every_later_day(spark, scale):
+    found = spark_pdf(risk.model_decay_by_day(spark, data_dir(scale), params={"maxIter": 10}))
+    assert_same(found, run_sql(risk.MODEL_DECAY_DAYS_SQL, data_dir(scale)))
+    if (found["failures"] >= 100).all():
+        assert found["auc"].mean() >= 0.6

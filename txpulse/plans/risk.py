@@ -21,8 +21,8 @@ from txpulse.model import alerts as AL
 from txpulse.model import evaluate as EV
 from txpulse.model import features as FE
 from txpulse.model.alerts import now_iso
-from txpulse.model.train import DEFAULT_PARAMS, FailureModel, Training, fit_failure_model
-from txpulse.functions import normalize_type
+from txpulse.model.train import DEFAULT_PARAMS, PROBABILITY, FailureModel, Training, fit_failure_model
+from txpulse.functions import normalize_type, utc_day
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
@@ -291,6 +291,38 @@ FROM batch_labels b LEFT JOIN codes k ON k.column_name = b.column_name AND k.lab
 WHERE k.label IS NULL GROUP BY 1, 2""")
 
 
+def model_decay_by_day(spark: SparkSession, data_dir: str, training_days: int = 7,
+                       params: dict | None = None) -> DataFrame:
+    """How well a model fitted on the first days of the history ranks the
+    failures of every later day, to decide how often to train again.
+
+    Dictionaries and trees see the rows of the training days only.  A history
+    of no more days than these gives no rows; a day without failures, or with
+    nothing else, has a null ``auc``.
+    """
+    path, target = scratch_path(spark, "dated-history"), (~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int")
+    (cleaned_history(spark, data_dir).where(F.col(S.DATETIME).isNotNull())
+     .withColumns({"day": utc_day(S.DATETIME), S.TARGET: target}).write.parquet(path))
+    rows = spark.read.parquet(path)
+    first = [r["day"] for r in rows.select("day").distinct().orderBy("day").limit(training_days).collect()]
+    last = F.lit(max(first, default=None)).cast("date")
+    later = rows.where(F.col("day") > last)
+    days = later.groupBy("day").agg(F.date_diff("day", last).alias("age_days"), F.count(F.lit(1)).alias("rows"),
+                                    F.sum(S.TARGET).alias("failures"))
+    if later.isEmpty():
+        return days.withColumn("auc", F.lit(None).cast("double"))
+    training = fit_failure_model(rows.where(F.col("day") <= last).select(*S.CLEAN_COLUMNS), params, test_share=0.0)
+    training.data.unpersist()
+    auc = EV.rank_auc(training.model.score(later), PROBABILITY, S.TARGET, by=["day"])
+    return days.join(auc.select("day", "auc"), "day", "left")
+
+
+MODEL_DECAY_DAYS_SQL = Q.WITH_CLEAN.rstrip() + f""",
+dated AS (SELECT CAST(transaction_datetime AS DATE) AS day, {Q.FAILURE} AS target, dense_rank() OVER (ORDER BY day) AS n
+          FROM clean WHERE transaction_datetime IS NOT NULL)
+SELECT day, day - (SELECT max(day) FROM dated WHERE n <= 7) AS age_days, count(*) AS rows, sum(target) AS failures
+FROM dated WHERE n > 7 GROUP BY day"""
+
 _FEATURE_NAMES = [f"{c}_encoded" for c in _CATEGORIES] + ["hour", "minute", "finaltrxday", "finaltrxmonth"]
 
 
