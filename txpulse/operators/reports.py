@@ -75,18 +75,28 @@ def response_code_mix(cleaned: DataFrame) -> DataFrame:
     return counts.select(S.CHANNEL, S.RESPONSE, "rows", (F.col("rows") / total).alias("share"))
 
 
-def silent_channel_gaps(cleaned: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
-    """Per channel, consecutive distinct transaction times more than
-    ``min_gap_seconds`` apart.  Gaps are found within each (channel, day); those
-    that span a midnight come from the days' first and last times."""
-    secs = (cleaned.filter(F.col(S.CHANNEL).isNotNull() & F.col(S.DATETIME).isNotNull())
-            .select(S.CHANNEL, epoch_seconds(S.DATETIME).alias("_s")).distinct()
-            .withColumn("_day", F.floor(F.col("_s") / 86400)))
+def channel_gaps(seconds: DataFrame) -> DataFrame:
+    """``channel, _s, _next``: each second with transactions and the channel's
+    next one, null after the last.
+
+    seconds: distinct ``channel, _s``.  The next second is sought within each
+    (channel, day); for a day's last second it comes from the days' first and
+    last ones, in a row of its own.
+    """
+    secs = seconds.withColumn("_day", F.floor(F.col("_s") / 86400))
     within = secs.withColumn("_next", F.lead("_s").over(Window.partitionBy(S.CHANNEL, "_day").orderBy("_s")))
     days = secs.groupBy(S.CHANNEL, "_day").agg(F.min("_s").alias("_first"), F.max("_s").alias("_s"))
     across = days.withColumn("_next", F.lead("_first").over(Window.partitionBy(S.CHANNEL).orderBy("_day")))
-    gaps = within.select(S.CHANNEL, "_s", "_next").unionAll(across.select(S.CHANNEL, "_s", "_next")).filter(
-        F.col("_next") - F.col("_s") > min_gap_seconds)
+    return within.where(F.col("_next").isNotNull()).select(S.CHANNEL, "_s", "_next").unionAll(
+        across.select(S.CHANNEL, "_s", "_next"))
+
+
+def silent_channel_gaps(cleaned: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
+    """Per channel, consecutive distinct transaction times more than
+    ``min_gap_seconds`` apart."""
+    secs = (cleaned.filter(F.col(S.CHANNEL).isNotNull() & F.col(S.DATETIME).isNotNull())
+            .select(S.CHANNEL, epoch_seconds(S.DATETIME).alias("_s")).distinct())
+    gaps = channel_gaps(secs).filter(F.col("_next") - F.col("_s") > min_gap_seconds)
     return gaps.select(S.CHANNEL, F.timestamp_seconds("_s").alias("gap_start"),
                        F.timestamp_seconds("_next").alias("gap_end"),
                        (F.col("_next") - F.col("_s")).cast("bigint").alias("gap_seconds"))

@@ -46,9 +46,8 @@ class Monitor:
 
     @classmethod
     def on_cleaned(cls, cleaned: DataFrame) -> "Monitor":
-        # Cleaned rows come out of a repeat-removal shuffle; keeping them costs
-        # less than running that shuffle again for the join back to the rows.
-        return cls(monitor_rows(cleaned).persist(StorageLevel.MEMORY_AND_DISK))
+        """``cleaned`` is read several times; pass a written table, see :func:`cleaned_table`."""
+        return cls(monitor_rows(cleaned))
 
     @property
     def per_second(self) -> DataFrame:
@@ -90,6 +89,14 @@ class Monitor:
         return D.latest_snapshot(self.per_second, self.key)
 
 
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned history, written under the shared folder, so that repeat
+    removal runs once for all that reads it and no executor has to keep it."""
+    path = scratch_path(spark, "cleaned-rows")
+    clean_transactions(inputs.trx_log(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raw_monitor(spark: SparkSession, data_dir: str) -> Monitor:
     return Monitor.on_raw_log(inputs.trx_log(spark, data_dir))
 
@@ -140,7 +147,7 @@ def hour_grain_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_channel_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly monitor on cleaned history (no repeats, unified labels)."""
-    return Monitor.on_cleaned(clean_transactions(inputs.trx_log(spark, data_dir))).anomalies()
+    return Monitor.on_cleaned(cleaned_table(spark, data_dir)).anomalies()
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,16 +261,15 @@ def channel_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     silence starts; null on a channel's last second)."""
     from txpulse.functions import utc_day
     from txpulse.operators import reports
-    from pyspark.sql import Window
-    cleaned = clean_transactions(inputs.trx_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned_table(spark, data_dir)
     mon = Monitor.on_cleaned(cleaned)
     day = utc_day(F.timestamp_seconds(F.col(S.SECONDS)))
     hits = A.anomalous_seconds(mon.flagged())
     flagged = hits.groupBy(S.CHANNEL, day.alias("day")).agg(F.sum("rows").cast("bigint").alias("flagged"))
     timed = mon.per_second.filter(F.col(S.CHANNEL).isNotNull() & F.col(S.SECONDS).isNotNull())
-    nxt = F.lead(S.SECONDS).over(Window.partitionBy(S.CHANNEL).orderBy(S.SECONDS))
-    gaps = (timed.select(S.CHANNEL, S.SECONDS, (nxt - F.col(S.SECONDS)).alias("_gap"))
-            .groupBy(S.CHANNEL, day.alias("day")).agg(F.max("_gap").cast("bigint").alias("longest_gap_seconds")))
+    gaps = (reports.channel_gaps(timed.select(S.CHANNEL, F.col(S.SECONDS).alias("_s")))
+            .groupBy(S.CHANNEL, utc_day(F.timestamp_seconds("_s")).alias("day"))
+            .agg(F.max(F.col("_next") - F.col("_s")).cast("bigint").alias("longest_gap_seconds")))
     summary = reports.daily_channel_summary(cleaned).filter(F.col(S.CHANNEL).isNotNull()).select(
         S.CHANNEL, "day", "transactions", "failure_rate")
     return (summary.join(flagged, [S.CHANNEL, "day"], "left").join(gaps, [S.CHANNEL, "day"], "left")
