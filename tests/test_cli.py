@@ -22,3 +22,19 @@ def test_score_command_uses_a_saved_model(spark, workdir):
     batch = os.path.join(data_dir("sf0.001"), "score_batch.parquet")
     assert main(["score", "--model", f"{workdir}/model", "--score-batch", batch, "--out", f"{workdir}/scored"]) == 0
     assert spark.read.parquet(f"{workdir}/scored/alerts").count() == spark.read.text(f"{workdir}/scored/alerts_json").count()
+    # The same batch as CSV, without the outcomes, gives the same alerts.
+    from txpulse.sources.csv import csv_sink
+    csv_sink(spark.read.parquet(batch), f"{workdir}/batch.csv", drop=("responsecode",))
+    assert main(["score", "--model", f"{workdir}/model", "--score-batch", f"{workdir}/batch.csv",
+                 "--out", f"{workdir}/from_csv"]) == 0
+    columns = ["request_id", "channel", "transaction_id", "failure_probability"]
+    first, second = (spark.read.parquet(f"{workdir}/{d}/alerts").select(columns) for d in ("scored", "from_csv"))
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
+def test_columns_that_the_batch_lacks_are_missing_features(spark):
+    from txpulse.model.train import fit_failure_model
+    from txpulse.plans.risk import cleaned_batch, cleaned_history
+    model = fit_failure_model(cleaned_history(spark, data_dir("sf0.001")), {"maxIter": 2}).model
+    rows = cleaned_batch(spark, data_dir("sf0.001")).limit(50)
+    assert model.score(rows, ("channel", "devicenameid")).count() == model.score(rows).count() == rows.count()

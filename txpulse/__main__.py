@@ -49,15 +49,8 @@ def main(argv=None) -> int:
         alerts = run_risk(spark, args.trx_log, args.score_batch, args.out, args.as_of)
         print(f"alerts: {alerts.count()}")
     elif args.job == "score":
-        from txpulse import schema as S
-        from txpulse.model.alerts import now_iso
-        from txpulse.model.train import FailureModel
-        from txpulse.operators.clean import clean_rows
-        from txpulse.plans.risk import score_rows, write_alerts
-        from txpulse.sources.tables import read_score_batch
-        batch = clean_rows(read_score_batch(spark, args.score_batch), [S.REQUEST_ID])
-        alerts = score_rows(FailureModel.load(spark, args.model), batch, S.REQUEST_ID, args.as_of or now_iso())
-        print(f"alerts: {write_alerts(alerts, S.REQUEST_ID, args.out).count()}")
+        from txpulse.plans.risk import score_file
+        print(f"alerts: {score_file(spark, args.model, args.score_batch, args.out, args.as_of).count()}")
     elif args.job == "monitor":
         from txpulse.plans.monitor import Monitor
         from txpulse.sources.tables import read_trx_log

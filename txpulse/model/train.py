@@ -48,10 +48,14 @@ class FailureModel:
     def trees_model(self):
         return self.pipeline.stages[-1]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, lacking: tuple[str, ...] = ()) -> DataFrame:
         """Add the failure probability and the predicted class (probability
-        above 0.5) to cleaned rows; intermediate columns are dropped."""
-        out = self.pipeline.transform(rows)
+        above 0.5) to cleaned rows; intermediate columns are dropped.  The
+        features of ``lacking`` category columns, which the input never had,
+        are -999 instead of the code of a null."""
+        encoded = PipelineModel(stages=self.pipeline.stages[:-2]).transform(rows)
+        encoded = encoded.withColumns({f"{c}_encoded": F.lit(FE.MISSING) for c in lacking})
+        out = PipelineModel(stages=self.pipeline.stages[-2:]).transform(encoded)
         p = vector_to_array(F.col("probability"))[1]
         return out.select(*rows.columns, p.alias(PROBABILITY)).withColumn(
             PREDICTION, (F.col(PROBABILITY) > 0.5).cast("int"))

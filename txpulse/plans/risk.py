@@ -28,7 +28,7 @@ from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
 from txpulse.session import code_fingerprint, files_fingerprint, run_tag, scratch_path, shared_folder
 from txpulse.sources.json_lines import json_lines_sink
-from txpulse.sources.tables import table_path
+from txpulse.sources.tables import lacking_columns, read_score_batch, table_path
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
 _FRAMES: dict[tuple[int, str], DataFrame] = {}
@@ -224,6 +224,15 @@ def write_alerts(alerts: DataFrame, id_col: str, out: str) -> DataFrame:
     return written
 
 
+def score_file(spark: SparkSession, model: str, batch: str, out: str, as_of: str | None = None) -> DataFrame:
+    """Risk alerts for a Parquet or CSV file of transactions, from the model
+    saved in the folder ``model``; fails if there is none.  Written to ``out``."""
+    fitted = FailureModel.load(spark, model)
+    rows = clean_rows(read_score_batch(spark, batch), [S.REQUEST_ID])
+    scored = fitted.score(rows, tuple(lacking_columns(spark, batch, S.CATEGORY_COLUMNS)))
+    return write_alerts(AL.risk_alerts(scored, S.REQUEST_ID, PROBABILITY, as_of or now_iso()), S.REQUEST_ID, out)
+
+
 def score_transaction_batch(spark: SparkSession, data_dir: str, as_of: str | None = None,
                             threshold: float = AL.THRESHOLD, high_mark: float = AL.HIGH_MARK,
                             model: FailureModel | None = None, out: str | None = None) -> DataFrame:

@@ -58,6 +58,13 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, required=
                          for f in declared.fields])
 
 
+def lacking_columns(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """Which of ``names`` a Parquet table or headed CSV does not have."""
+    csv = path.rstrip("/").endswith(".csv")
+    there = (spark.read.option("header", True).csv(path) if csv else spark.read.parquet(path)).columns
+    return [n for n in names if n not in there]
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a named table inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
