@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.ml.linalg import Vectors
+
 from tests.compare import data_dir
+from txpulse import schema as S
 from txpulse.__main__ import main
 
 
@@ -36,5 +39,7 @@ def test_columns_that_the_batch_lacks_are_missing_features(spark):
     from txpulse.model.train import fit_failure_model
     from txpulse.plans.risk import cleaned_batch, cleaned_history
     model = fit_failure_model(cleaned_history(spark, data_dir("sf0.001")), {"maxIter": 2}).model
-    rows = cleaned_batch(spark, data_dir("sf0.001")).limit(50)
-    assert model.score(rows, ("channel", "devicenameid")).count() == model.score(rows).count() == rows.count()
+    rows = cleaned_batch(spark, data_dir("sf0.001")).where("transaction_datetime IS NOT NULL")
+    for r in model.score(rows, tuple(S.CATEGORY_COLUMNS)).limit(20).collect():
+        features = Vectors.dense([-999] * 4 + [r["hour"], r["minute"], r["finaltrxday"], r["finaltrxmonth"]])
+        assert abs(r["probability_failure"] - model.trees_model.predictProbability(features)[1]) < 1e-12
