@@ -14,6 +14,20 @@ import argparse
 import sys
 
 
+def _history_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--history-url", help="JDBC URL of the relational history of the metrics")
+    parser.add_argument("--history-table", default="transaction_metrics")
+    parser.add_argument("--history-driver", help="class name of the JDBC driver")
+
+
+def _history(args: argparse.Namespace):
+    """Connection of the relational history, or None if no URL was given."""
+    if not args.history_url:
+        return None
+    from txpulse.sources.jdbc import Warm
+    return Warm(args.history_url, args.history_table, {"driver": args.history_driver} if args.history_driver else {})
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="txpulse")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -31,8 +45,9 @@ def main(argv=None) -> int:
     m.add_argument("--trx-log", required=True)
     m.add_argument("--out", required=True)
     m.add_argument("--time-mode", choices=["packed", "hour"], default="packed")
+    _history_options(m)
     f = sub.add_parser("feed", help="the live-feed streaming job")
-    f.add_argument("--landing", required=True, help="folder or glob of arriving Parquet files")
+    f.add_argument("--landing", required=True, help="folder or glob of arriving files: CSV if it ends in .csv, else Parquet")
     f.add_argument("--trx-log", required=True, help="history for baselines")
     f.add_argument("--model", help="saved failure model folder (enables risk alerts)")
     f.add_argument("--out", required=True)
@@ -40,6 +55,7 @@ def main(argv=None) -> int:
     f.add_argument("--files-per-trigger", type=int, default=500)
     f.add_argument("--continuous", action="store_true", help="keep running instead of processing what has arrived")
     f.add_argument("--drain", action="store_true", help="close the feed after processing")
+    _history_options(f)
     args = parser.parse_args(argv)
 
     from txpulse.session import build_session
@@ -52,23 +68,11 @@ def main(argv=None) -> int:
         from txpulse.plans.risk import score_file
         print(f"alerts: {score_file(spark, args.model, args.score_batch, args.out, args.as_of).count()}")
     elif args.job == "monitor":
-        from txpulse.plans.monitor import Monitor
-        from txpulse.sources.tables import read_trx_log
-        mon = Monitor.on_raw_log(read_trx_log(spark, args.trx_log), args.time_mode)
-        print(f"transactions in the hot store: {mon.warm()}")
-        outputs = {"metrics": mon.metrics(), "baselines": mon.baselines(), "anomalies": mon.anomalies(),
-                   "global_minute_dashboard": mon.global_dashboard(),
-                   "channel_minute_dashboard": mon.channel_dashboard(), "hot_snapshot": mon.snapshot()}
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{args.out}/{name}")
+        from txpulse.plans.pipeline import run_monitor
+        run_monitor(spark, args.trx_log, args.out, args.time_mode, _history(args))
     elif args.job == "feed":
-        from txpulse.model.train import FailureModel
-        from txpulse.plans.monitor import Monitor
-        from txpulse.sources.tables import read_trx_log
-        from txpulse.streaming.feed import FeedJob
-        baselines = Monitor.on_raw_log(read_trx_log(spark, args.trx_log)).baselines().persist()
-        model = FailureModel.load(spark, args.model) if args.model else None
-        job = FeedJob(spark, args.out, baselines=baselines, model=model)
+        from txpulse.plans.pipeline import live_job
+        job = live_job(spark, args.trx_log, args.out, args.model, _history(args))
         query = job.run(args.landing, args.checkpoint, args.files_per_trigger, available_now=not args.continuous)
         if args.continuous:
             query.awaitTermination()

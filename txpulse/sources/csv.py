@@ -1,4 +1,7 @@
-"""Headed CSV files: scans and the overwrite sink of the cleaned history."""
+"""Headed CSV files: scans and the overwrite sink of the cleaned history.
+
+A quote inside a quoted text is doubled, and a backslash is a plain character.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,8 @@ from pyspark.sql import types as T
 
 from txpulse.sources.tables import apply_reading_rule
 
+CSV_OPTIONS = {"header": True, "escape": '"'}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV.  With ``schema`` the columns are matched by header
@@ -16,7 +21,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     Quoted texts may hold line breaks, so each file is read by one task; for
     huge single files without such texts, ``line_breaks=False`` lets Spark
     split them."""
-    reader = spark.read.option("header", True).option("multiLine", line_breaks)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks)
     if schema is not None:
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.csv(path)
@@ -40,8 +45,8 @@ def csv_sink(df: DataFrame, path: str, drop: tuple[str, ...] = ()) -> None:
     trailing spaces of text values (the default writer trims them)."""
     out = df.drop(*drop) if drop else df
     (out.write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path))
