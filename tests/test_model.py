@@ -39,7 +39,7 @@ def test_unseen_labels_get_dictionary_size(spark):
     batch = spark.createDataFrame([(1, "NFC", "APP", None, None, 10, 5, 15, 3)],
                                   "request_id bigint, channel string, devicenameid string, transactioncode string, "
                                   "transactiontype string, hour int, minute int, finaltrxday int, finaltrxmonth int")
-    row = FE.feature_matrix(batch, FE.indexer_from_codes(codes), "request_id", with_target=False).first()
+    row = FE.feature_matrix(batch, codes, "request_id", with_target=False).first()
     assert (row["channel_encoded"], row["devicenameid_encoded"], row["transactioncode_encoded"],
             row["transactiontype_encoded"]) == (2, 0, 1, 0)
 

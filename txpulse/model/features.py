@@ -41,9 +41,9 @@ def category_codes(cleaned: DataFrame, columns=tuple(S.CATEGORY_COLUMNS)) -> Dat
 
 def indexer_from_codes(codes: DataFrame, columns=tuple(S.CATEGORY_COLUMNS)) -> list[StringIndexerModel]:
     """Fitted ``StringIndexerModel`` stages holding the dictionaries, one per
-    column so that an unseen label maps to its own dictionary's size.  Only the
-    dictionaries (one label per distinct category value) reach the driver; the
-    models then encode on executors without any join."""
+    column so that an unseen label maps to its own dictionary's size.  A saved
+    model carries its dictionaries, so their labels (one per distinct category
+    value) reach the driver here; :func:`encode` does without."""
     rows = codes.orderBy("column_name", "code").collect()
     labels = {c: [] for c in columns}
     for r in rows:
@@ -66,20 +66,22 @@ FINISH_STATEMENT = (
 ASSEMBLED = ENCODED + [f"_f_{t}" for t in TIME_FEATURES]
 
 
-def encode(df: DataFrame, indexer: list[StringIndexerModel]) -> DataFrame:
-    """Add the four ``*_encoded`` codes to rows with the category columns."""
-    from pyspark.ml.feature import SQLTransformer
-    indexed = SQLTransformer(statement=PREPARE_STATEMENT).transform(df)
-    for stage in indexer:
-        indexed = stage.transform(indexed)
-    return indexed.select(*df.columns, *[F.col(f"_index_{c}").cast("int").alias(f"{c}_encoded")
-                                         for c in S.CATEGORY_COLUMNS])
+def encode(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the four ``*_encoded`` codes to rows with the category columns, by
+    joins with the dictionaries; a label that is not there gets the dictionary's size."""
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    out = df
+    for c in S.CATEGORY_COLUMNS:
+        entries = codes.filter(F.col("column_name") == c).select(F.col("label").alias("_label"), F.col("code").alias("_code"))
+        out = (out.join(entries, F.coalesce(F.col(c), F.lit(NULL_LABEL)) == F.col("_label"), "left")
+               .withColumn(f"{c}_encoded", F.coalesce("_code", F.lit(sizes.get(c, 0)))).drop("_label", "_code"))
+    return out
 
 
-def feature_matrix(cleaned: DataFrame, indexer: list[StringIndexerModel], label: str | Column = S.ROW_ID,
+def feature_matrix(cleaned: DataFrame, codes: DataFrame, label: str | Column = S.ROW_ID,
                    with_target: bool = True) -> DataFrame:
     """``label, [target,] <8 features>``: codes and time parts, -999 for missing."""
-    enc = encode(cleaned, indexer)
+    enc = encode(cleaned, codes)
     cols = [F.col(label) if isinstance(label, str) else label]
     if with_target:
         cols.append((~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int").alias(S.TARGET))
@@ -126,9 +128,9 @@ def align_features(encoded: DataFrame, feature_names: list[str] | None = None, k
     return encoded.select(*cols)
 
 
-def feature_counts(cleaned: DataFrame, indexer: list[StringIndexerModel], rows: str, missing: str) -> DataFrame:
+def feature_counts(cleaned: DataFrame, codes: DataFrame, rows: str, missing: str) -> DataFrame:
     """``feature, value`` with how many rows hold the value and how many of them lack the input."""
-    features = feature_matrix(cleaned, indexer, F.struct(*S.CATEGORY_COLUMNS).alias("texts"), with_target=False)
+    features = feature_matrix(cleaned, codes, F.struct(*S.CATEGORY_COLUMNS).alias("texts"), with_target=False)
     absent = {f"{c}_encoded": F.col(f"texts.{c}").isNull() for c in S.CATEGORY_COLUMNS}
     return features.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"),
@@ -137,12 +139,12 @@ def feature_counts(cleaned: DataFrame, indexer: list[StringIndexerModel], rows:
             F.count(F.lit(1)).alias(rows), F.sum("f.absent").alias(missing))
 
 
-def feature_drift(history: DataFrame, batch: DataFrame, indexer: list[StringIndexerModel]) -> DataFrame:
+def feature_drift(history: DataFrame, batch: DataFrame, codes: DataFrame) -> DataFrame:
     """Per feature, the share of missing inputs in both sets of cleaned rows and
     how far their mixes of values are apart: 0 for equal mixes, 1 for no common
     value.  A set without rows makes its own share and the drift null."""
-    counts = feature_counts(history, indexer, "_h", "_h_missing").unionByName(
-        feature_counts(batch, indexer, "_b", "_b_missing"), allowMissingColumns=True)
+    counts = feature_counts(history, codes, "_h", "_h_missing").unionByName(
+        feature_counts(batch, codes, "_b", "_b_missing"), allowMissingColumns=True)
     # One more row for each feature, which counts nothing, so that all are reported.
     every = history.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
     sums = ["_h", "_h_missing", "_b", "_b_missing"]

@@ -6,11 +6,15 @@ Per-column statistics are computed by unpivoting the columns into
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
 from txpulse.functions import category, label_category, normalize_type, number
+from txpulse.operators.ranges import value_ranges
+from txpulse.session import written_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 NUMERIC_STATS = ["column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
@@ -56,35 +60,55 @@ def _moments(long: DataFrame) -> DataFrame:
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"))
 
 
-def exact_quantiles(long: DataFrame, qs=QUARTILES, group: str = "column_name", value: str = "value") -> DataFrame:
+def _histogram_moments(histogram: DataFrame) -> DataFrame:
+    """As :func:`_moments`, from ``column_name, value, n``.  Deviations are taken
+    from the mean itself, so that large values lose no digits."""
+    totals = histogram.groupBy("column_name").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    squares = histogram.join(totals, "column_name").groupBy("column_name").agg(
+        F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), F.lit(2))).alias("_squares"))
+    return totals.join(squares, "column_name").withColumn(
+        "stddev", F.sqrt(F.try_divide("_squares", F.col("count") - 1)))
+
+
+def histogram_quantiles(histogram: DataFrame, qs=QUARTILES, ranges: int = 64) -> DataFrame:
     """Linearly interpolated quantiles (position q(n-1) among the sorted values)
-    per group, from a value histogram: the group-by folds repeated values before
-    the shuffle, the running count runs over distinct values only, and one
-    aggregation reads every quantile off it."""
-    hist = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("_end", F.sum("_c").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_c"))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(group))))
-    picks, names = [], []
-    for q in qs:
-        pos = F.lit(q) * (F.col("_n") - 1)
-        name = f"p{int(round(q * 100))}"
-        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            picks.append(F.max(F.when((F.col("_start") <= at) & (at < F.col("_end")), F.col(value)))
-                         .alias(f"_{name}_{side}"))
-        picks.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
-        names.append(name)
-    agg = ranked.groupBy(group).agg(*picks)
-    return agg.select(group, *[
-        (F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n) for n in names])
+    of each column, from ``column_name, value, n``.
+
+    The values are cut into up to ``ranges`` ranges.  Sums of each column's range
+    totals tell which ranges hold the wanted positions; only their values are
+    put in order, each range by itself.
+    """
+    positions = [F.lit(q) * (F.col("_n") - 1) for q in qs]
+    ranged = value_ranges(histogram, "value", ranges)
+    before = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("column_name", "_range").agg(F.sum("n").alias("_in_range")).select(
+        "column_name", "_range", F.coalesce(F.sum("_in_range").over(before), F.lit(0)).alias("_before"),
+        "_in_range", F.sum("_in_range").over(Window.partitionBy("column_name")).alias("_n"))
+    holds = [(F.col("_before") <= at) & (at < F.col("_before") + F.col("_in_range"))
+             for p in positions for at in (F.floor(p), F.ceil(p))]
+    inside = Window.partitionBy("column_name", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (ranged.join(totals.where(reduce(Column.__or__, holds)), ["column_name", "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("n").over(inside))
+              .withColumn("_start", F.col("_end") - F.col("n")))
+    picks, quantiles = [], []
+    for i, (q, place) in enumerate(zip(qs, positions)):
+        for side, at in (("low", F.floor(place)), ("high", F.ceil(place))):
+            picks.append(F.max(F.when((F.col("_start") <= at) & (at < F.col("_end")), F.col("value"))).alias(f"_{side}{i}"))
+        picks.append(F.first(place - F.floor(place)).alias(f"_part{i}"))
+        quantiles.append((F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}")))
+                         .alias(f"p{round(q * 100)}"))
+    return placed.groupBy("column_name").agg(*picks).select("column_name", *quantiles)
 
 
 def profile_numeric(df: DataFrame, columns=tuple(S.NUMERIC_PARTS)) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max
-    of N(text) of each column; junk and nulls are left out."""
-    long = _numeric_long(df, list(columns))
-    return _moments(long).join(exact_quantiles(long), "column_name").select(*NUMERIC_STATS)
+    of N(text) of each column; junk and nulls are left out.  The rows are read
+    once, for a histogram of each column's values."""
+    histogram = written_table(_numeric_long(df, list(columns)).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")), "value-histogram")
+    return _histogram_moments(histogram).join(histogram_quantiles(histogram), "column_name").select(*NUMERIC_STATS)
 
 
 def profile_numeric_approx(df: DataFrame, columns=tuple(S.NUMERIC_PARTS), accuracy: int = 10000) -> DataFrame:

@@ -22,7 +22,7 @@ from txpulse.operators.clean import clean_transactions, parse_parts
 from txpulse.operators.trailing import monitor_rows, row_metrics, second_metrics
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
-from txpulse.session import scratch_path
+from txpulse.session import scratch_path, written_table
 from txpulse.sources.cache import hot_cache
 
 
@@ -92,9 +92,7 @@ class Monitor:
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history, written under the shared folder, so that repeat
     removal runs once for all that reads it and no executor has to keep it."""
-    path = scratch_path(spark, "cleaned-rows")
-    clean_transactions(inputs.trx_log(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return written_table(clean_transactions(inputs.trx_log(spark, data_dir)), "cleaned-rows")
 
 
 def raw_monitor(spark: SparkSession, data_dir: str) -> Monitor:

@@ -121,8 +121,7 @@ def category_codes(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure label and the eight ordered features of every cleaned transaction."""
-    cleaned = cleaned_history(spark, data_dir)
-    return FE.feature_matrix(cleaned, FE.indexer_from_codes(history_codes(spark, data_dir)))
+    return FE.feature_matrix(cleaned_history(spark, data_dir), category_codes(spark, data_dir))
 
 
 def cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +132,14 @@ def cleaned_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ordered features of the scoring batch; unseen labels get the
     dictionary size, missing parts -999."""
-    codes = history_codes(spark, data_dir)
-    return FE.feature_matrix(cleaned_batch(spark, data_dir), FE.indexer_from_codes(codes),
+    return FE.feature_matrix(cleaned_batch(spark, data_dir), category_codes(spark, data_dir),
                              label=S.REQUEST_ID, with_target=False)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input of the scoring batch has moved from the history."""
-    indexer = FE.indexer_from_codes(history_codes(spark, data_dir))
-    return FE.feature_drift(cleaned_history(spark, data_dir), cleaned_batch(spark, data_dir), indexer)
+    return FE.feature_drift(cleaned_history(spark, data_dir), cleaned_batch(spark, data_dir),
+                            category_codes(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

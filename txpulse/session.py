@@ -11,7 +11,7 @@ import importlib.util
 import pkgutil
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings the jobs rely on; callers may override any of them.
@@ -59,6 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/txpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written under the shared folder: what reads it several
+    times computes it once, a lost executor costs nothing, and no cache is left
+    behind."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared folder so that
     ``DataFrame.checkpoint()`` and iterative MLlib estimators can cut lineage."""
