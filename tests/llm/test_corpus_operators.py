@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ def test_random_keys_near_sensitive_words_are_found():
     assert secrets.redact(f"a password={key}, b") == "a [REDACTED], b"
 
 
+def _made_up_key(length, seed=3):
+    """Random characters as in base64; made up for the test."""
+    return "".join(random.Random(seed).choices(string.ascii_letters + string.digits + "+/", k=length))
+
+
+@pytest.mark.parametrize("length", [24, 40, 500])
+def test_a_repeated_key_is_found_at_every_place(length):
+    key = _made_up_key(length)
+    assert secrets.redact(f"signing key: {key}\nsigning key: {key}\n") == "signing key: [REDACTED]\n" * 2
+    assert key not in secrets.redact(f'signing_key={key}\n"key": "{key}"\n')
+
+
 def test_licence_notices(spark):
     texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and more.",
              "Redistribution and use in source and binary forms, with or without modification, are permitted.",

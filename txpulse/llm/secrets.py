@@ -62,6 +62,22 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(_compressor().compress(whole)) - len(_compressor().compress(around))) / len(candidate)
 
 
+def _surroundings(text: str, start: int, end: int, context: int) -> tuple[str, str]:
+    """Up to ``context`` characters before and after a token.
+
+    Copies of the token are blanked out there: beside them a random key would
+    look like known text.
+    """
+    key = max((part.strip("+/_-") for part in text[start:end].split("=")), key=len)
+    wide = context + len(key)
+
+    def blank(part: str) -> str:
+        return part.replace(key, " " * len(key))
+
+    before, after = blank(text[max(0, start - wide):start]), blank(text[end:end + wide])
+    return before[max(0, len(before) - context):], after[:context]
+
+
 def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty: float = 0.7) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then by kind.
 
@@ -85,7 +101,7 @@ def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty:
             if any(a < end and start < b for a, b in taken) or not (
                     any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
                 continue
-            if novelty(token, text[max(0, start - context):start], text[end:end + context]) >= least_novelty:
+            if novelty(token, *_surroundings(text, start, end, context)) >= least_novelty:
                 spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
