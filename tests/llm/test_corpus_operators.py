@@ -50,6 +50,11 @@ def test_a_repeated_key_is_found_at_every_place(length):
     assert key not in secrets.redact(f'signing_key={key}\n"key": "{key}"\n')
 
 
+def test_long_keys_are_found_to_their_end():
+    key = _made_up_key(2000)
+    assert secrets.redact(f"key: {key} end") == "key: [REDACTED] end"
+
+
 def test_licence_notices(spark):
     texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and more.",
              "Redistribution and use in source and binary forms, with or without modification, are permitted.",

@@ -27,6 +27,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = re.compile(r"(?:key|secret|token|auth|bearer|credential|passw(?:or)?d|private|signature)",
                         re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_SHORTEST = 20
 
 #: Common identifiers of source code and configuration files.
 IDENTIFIERS = (
@@ -78,6 +79,17 @@ def _surroundings(text: str, start: int, end: int, context: int) -> tuple[str, s
     return before[max(0, len(before) - context):], after[:context]
 
 
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with spaces in place of the spans."""
+    out, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(out) + text[at:]
+
+
 def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty: float = 0.7) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then by kind.
 
@@ -89,20 +101,18 @@ def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty:
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    taken = [(start, end) for _, start, end in spans]
-    last = -1
+    free = _without(text, [(start, end) for _, start, end in spans])
+    last = 0
     for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(word.end(), last), min(len(text), word.end() + reach + 512)):
-            start, end = m.span()
-            if start > word.end() + reach:
-                break
-            last = end
-            token = m[0]
-            if any(a < end and start < b for a, b in taken) or not (
-                    any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
+        last, limit = max(last, word.end()), word.end() + reach
+        # Only the start is bounded; the token goes on to its real end.
+        while first := _CANDIDATE.search(free, last, limit + _SHORTEST):
+            start, last = _CANDIDATE.match(free, first.start()).span()
+            token = free[start:last]
+            if not (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
                 continue
-            if novelty(token, *_surroundings(text, start, end, context)) >= least_novelty:
-                spans.append(("novel", start, end))
+            if novelty(token, *_surroundings(text, start, last, context)) >= least_novelty:
+                spans.append(("novel", start, last))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
