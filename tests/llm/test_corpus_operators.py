@@ -53,6 +53,19 @@ def test_a_repeated_key_is_found_at_every_place(length):
 def test_long_keys_are_found_to_their_end():
     key = _made_up_key(2000)
     assert secrets.redact(f"key: {key} end") == "key: [REDACTED] end"
+    # A part that another pattern finds doesn't hide the rest.
+    key = key[:900] + "0123456789abcdef" * 2 + key[900:]
+    assert secrets.redact(f"key: {key} end") == "key: " + "[REDACTED]" * 3 + " end"
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\n    "])
+def test_every_line_of_a_private_key_is_found(line_break):
+    lines = [_made_up_key(64, seed) for seed in range(25)] + ["q8Zr5w=="]
+    lines[7] = "".join(c for c in lines[7] if not c.isdigit()).ljust(64, "Q")
+    text = line_break.join(["notes", "-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", "more notes"])
+    clean = secrets.redact(text)
+    assert not any(line.strip("=") in clean for line in lines)
+    assert clean.startswith("notes") and clean.endswith("-----END PRIVATE KEY-----" + line_break + "more notes")
 
 
 def test_licence_notices(spark):

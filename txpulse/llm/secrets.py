@@ -28,6 +28,9 @@ _SENSITIVE = re.compile(r"(?:key|secret|token|auth|bearer|credential|passw(?:or)
                         re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _SHORTEST = 20
+_ENCODED_LINE = re.compile(r"[A-Za-z0-9+/=]{60,}")
+#: What is left of a key in PEM form after its last long line; line breaks can be written as ``\\n``.
+_PEM_REST = re.compile(r"(?:\\[nr]|[^\w+/=\\-])*([\w+/=][^\\-]{0,40}?)(?:\\[nr]|\s)*-----END")
 
 #: Common identifiers of source code and configuration files.
 IDENTIFIERS = (
@@ -66,14 +69,14 @@ def novelty(candidate: str, before: str, after: str) -> float:
 def _surroundings(text: str, start: int, end: int, context: int) -> tuple[str, str]:
     """Up to ``context`` characters before and after a token.
 
-    Copies of the token are blanked out there: beside them a random key would
-    look like known text.
+    Copies of the token and lines of encoded data are blanked out there: beside
+    them a random key would look like known or ordinary text.
     """
     key = max((part.strip("+/_-") for part in text[start:end].split("=")), key=len)
-    wide = context + len(key)
+    wide = context + max(len(key), 80)
 
     def blank(part: str) -> str:
-        return part.replace(key, " " * len(key))
+        return _ENCODED_LINE.sub(lambda m: " " * len(m[0]), part.replace(key, " " * len(key)))
 
     before, after = blank(text[max(0, start - wide):start]), blank(text[end:end + wide])
     return before[max(0, len(before) - context):], after[:context]
@@ -94,9 +97,11 @@ def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty:
     """Spans ``(kind, start, end)`` in code points, by start and then by kind.
 
     Within a kind spans don't overlap.  A ``novel`` span lies outside all others,
-    mixes letters with digits, has a sensitive word at most ``reach`` characters
-    before it and adds at least ``least_novelty`` bytes a character to the
-    ``context`` characters on either side.
+    mixes letters with digits, has a sensitive word or another ``novel`` span at
+    most ``reach`` characters before it and adds at least ``least_novelty`` bytes
+    a character to the ``context`` characters on either side.  Further lines of
+    encoded data need no digit, and the short last line of a key in PEM form is
+    a span too.
     """
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
@@ -104,15 +109,20 @@ def find_secrets(text: str, context: int = 200, reach: int = 40, least_novelty:
     free = _without(text, [(start, end) for _, start, end in spans])
     last = 0
     for word in _SENSITIVE.finditer(text):
-        last, limit = max(last, word.end()), word.end() + reach
+        last, limit, goes_on = max(last, word.end()), word.end() + reach, False
         # Only the start is bounded; the token goes on to its real end.
         while first := _CANDIDATE.search(free, last, limit + _SHORTEST):
             start, last = _CANDIDATE.match(free, first.start()).span()
             token = free[start:last]
-            if not (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)):
+            mixed = any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
+            if not mixed and not (goes_on and _ENCODED_LINE.fullmatch(token)):
                 continue
             if novelty(token, *_surroundings(text, start, last, context)) >= least_novelty:
                 spans.append(("novel", start, last))
+                limit, goes_on = last + reach, True
+                if rest := _PEM_REST.match(free, last):
+                    spans.append(("novel", *rest.span(1)))
+                    last = rest.end()
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
