@@ -131,6 +131,14 @@ def test_large_benchmarks_are_joined_in_slices(spark):
     assert whole == sliced and whole[0]["n_hit"] == 13 and whole[0]["items"] == ["0", "1", "2", "4"]
 
 
+def test_texts_without_any_known_language_stay(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_pipeline_stages(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
