@@ -139,6 +139,17 @@ def test_texts_without_any_known_language_stay(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
 
 
+def test_missing_languages_are_filled(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    texts = {"en": "the house and the garden of this old town ", "ru": "старый дом и сад этого города "}
+    rows = [(i, texts[lang] * (1 + i % 5), lang) for i in range(40) for lang in texts]
+    rows += [(100, texts["en"], None), (101, texts["ru"], None), (102, texts["ru"], "en"), (103, "1 2", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == len(rows) - 1
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 100").collect()} == {100: "en", 101: "ru", 102: "en"}
+
+
 def test_pipeline_stages(spark, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
