@@ -77,6 +77,18 @@ def test_licence_notices(spark):
     assert rows.columns[:2] == ["text", "words"] and rows.first().score == 1.0
 
 
+def test_notices_with_a_changed_word_are_found(spark):
+    """Any one word outside the key phrase can differ."""
+    texts, labels = [], []
+    for t in licenses.NOTICES:
+        inside = range(t.phrase_place, t.phrase_place + len(t.phrase.split()))
+        for i in set(range(len(t.words))) - set(inside):
+            texts.append(" ".join(["some", *t.words[:i], "changed", *t.words[i + 1:], "text"]))
+            labels.append([t.label])
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), names=[])
+    assert [r.notice_labels for r in rows.collect()] == labels
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "z", 5000)], "top string, leaf string, tokens long")
     got = {r.leaf: r.budget for r in mixing.leaf_budgets(leaves, ["top", "leaf"], 1000, 1).collect()}

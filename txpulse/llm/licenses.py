@@ -1,9 +1,9 @@
 """Finds licence texts with a positional index of their rare words.
 
-Each template is a run of words that a licence notice contains.  Its words are
-ranked by how few documents of the corpus hold them; a text's occurrences of
-the rarest ones are looked up, each pointing at the place where the template
-would have to start.  Where the rare words agree on a place, the template is
+Each template is a run of words that a licence notice contains.  The words of
+its key phrase, which every match holds, are ranked by how few documents of the
+corpus hold them; a text's occurrences of the rarest ones are looked up, each
+pointing at the place where the template would have to start.  Where the rare words agree on a place, the template is
 compared there and its key phrase must stand exactly.
 
 All work is done inside a row with array functions, so nothing is shuffled but
@@ -71,12 +71,12 @@ def document_frequencies(words: DataFrame, templates: list[Template]) -> dict[st
 
 
 def rare_words(template: Template, frequencies: dict[str, int], keep: int = 2) -> list[tuple[str, int]]:
-    """The template's ``keep`` words of highest inverse document frequency that
-    stand in it once, with their places."""
-    words = template.words
-    once = [w for w in words if words.count(w) == 1]
-    idf = {w: -math.log1p(frequencies[w]) for w in once}
-    return [(w, words.index(w)) for w in sorted(once, key=lambda w: (-idf[w], w))[:keep]]
+    """The ``keep`` words of highest inverse document frequency in the template's
+    phrase, with their places in the template.  Any other word may differ in a
+    text that matches, so none is needed to find the place."""
+    words = template.phrase.split()
+    idf = {w: -math.log1p(frequencies[w]) for w in words}
+    return [(w, template.phrase_place + words.index(w)) for w in sorted(idf, key=lambda w: (-idf[w], w))[:keep]]
 
 
 def _matches(template: Template, rare: list[tuple[str, int]]) -> Column:
