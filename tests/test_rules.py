@@ -94,6 +94,7 @@ def test_timestamps_ignore_session_zone(spark):
 
 
 def test_numbers_are_truncated_toward_zero(spark):
-    texts = {"0.9999999999": 0, "-0.9999999999": 0, "59.9999999999": 59, " 7.5 ": 7, "12.x": None, "2025.0": 2025, "1e3": 1000}
+    texts = {"0.9999999999": 0, "-0.9999999999": 0, "59.9999999999": 59, " 7.5 ": 7, "12.x": None, "2025.0": 2025, "1e3": 1000,
+             "1.99999999999e0": 1, "9.9999999999999e0": 9, "-2.59E1 ": -25, "0.00125e3": 1, "e3": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number("t").alias("n")).collect()
     assert {r["t"]: r["n"] for r in rows} == texts

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
+from txpulse.operators.anomalies import channel_baselines
 from txpulse.operators.trailing import row_metrics, second_metrics
 
 SCHEMA = "row_id bigint, channel string, transaction_datetime timestamp, transaction_time_seconds bigint, " \
@@ -48,6 +49,14 @@ def test_untimed_rows_get_null_metrics_and_stay_out_of_frames(spark):
     assert got == [(1, 100.0), (None, None), (None, None), (2, 50.0)]
 
 
+def test_baselines_count_only_rows_with_a_time(spark):
+    rows = _rows(spark, [("A", 0, 1), ("A", 100, 0), ("A", 86400, 0), ("A", None, 0), ("B", None, 1), (None, 5, 1)])
+    got = {r["channel"]: tuple(r)[1:] for r in channel_baselines(second_metrics(rows)).collect()}
+    assert got["B"] == (0, None, None, None, None) and got[None] == (1, 1.0, None, 0.0, None)
+    assert got["A"][:3] == (3, 1.0, 0.0) and abs(got["A"][3] - 200 / 3) < 1e-9
+    assert abs(got["A"][4] - (10000 / 3) ** 0.5) < 1e-9
+
+
 def test_rates_sum_to_100(spark):
     rows = _rows(spark, [("A", s, ok) for s, ok in EDGES])
     m = row_metrics(rows, second_metrics(rows))

@@ -32,9 +32,10 @@ def number(c, data_type: str = "bigint") -> Column:
     integers take the direct integer cast; only text it rejects (fractions such
     as ``2025.0``, exponent forms such as ``1e3``, junk) goes through the
     slower decimal cast, whose cast to the integer type then truncates toward
-    zero; longer fractions are cut to nine digits first, as the decimal cast
-    would round them up.  All casts are ``try_`` casts, so junk never raises under ANSI mode.
+    zero; longer fractions are cut to 18 digits first, with or without an
+    exponent behind them, as the decimal cast would round them up.  All casts
+    are ``try_`` casts, so junk never raises under ANSI mode.
     """
     c = _col(c)
-    cut = F.regexp_replace(c, r"^(\s*[+-]?\d*\.\d{9})\d+(\s*)$", "$1$2")
-    return F.coalesce(c.try_cast(data_type), cut.try_cast("decimal(38,9)").try_cast(data_type))
+    cut = F.regexp_replace(c, r"^(\s*[+-]?\d*\.\d{18})\d+", "$1")
+    return F.coalesce(c.try_cast(data_type), cut.try_cast("decimal(38,18)").try_cast(data_type))

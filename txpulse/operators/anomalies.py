@@ -9,7 +9,7 @@ by its number of rows, which gives exactly the row-level statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txpulse import schema as S
@@ -24,46 +24,51 @@ ANOMALY_COLUMNS = [S.ROW_ID, S.CHANNEL, S.DATETIME, S.TPM, S.SUCCESS_RATE, S.ERR
                    *BASELINE_COLUMNS, "volume_anomaly", "error_anomaly"]
 
 
-def _join_key(left: DataFrame, right: DataFrame, key: str, null_safe: bool):
-    return left[key].eqNullSafe(right[key]) if null_safe else left[key] == right[key]
+# Moments of trailing volume and error rate: a mean and the squared distances to it.
+MOMENTS = {"tpm": S.TPM, "error": S.ERROR_RATE}
 
 
-def channel_baselines(per_second: DataFrame, key: str = S.CHANNEL) -> DataFrame:
-    """One row per key value (null included): ``rows`` (all of its transactions),
-    then mean and sample deviation of volume and error rate over the rows with
-    metrics.  A deviation over fewer than two rows is null.
+def day_moments(per_second: DataFrame, key: str = S.CHANNEL) -> DataFrame:
+    """Per key and ``day`` (days since 1970, null for rows without a time): the
+    number of ``rows`` with metrics, and for volume and error rate their mean and
+    the sum of squared distances to it.  Days can be merged in any order.
 
-    Two passes keep the deviation numerically stable: the means first, then the
-    weighted squared distances to them.
+    Distances are taken to the day's own mean, which keeps them numerically
+    stable; a window holds at most the 86,400 seconds of one key and day.
     """
-    w = F.col(ROWS)
+    w, group = F.col(ROWS), Window.partitionBy(key, "day")
     has = F.col(S.TPM).isNotNull()
-    sums = per_second.groupBy(key).agg(
-        F.sum(ROWS).alias("rows"),
-        F.sum(F.when(has, w)).alias("_n"),
-        F.sum(F.when(has, w * F.col(S.TPM))).alias("_tpm_sum"),
-        F.sum(F.when(has, w * F.col(S.ERROR_RATE))).alias("_err_sum"),
-    ).withColumns({
-        "avg_tpm": F.col("_tpm_sum") / F.col("_n"),
-        "avg_error": F.col("_err_sum") / F.col("_n"),
-    })
-    timed = per_second.filter(has).alias("p")
-    means = sums.select(key, "avg_tpm", "avg_error").alias("m")
-    spread = (timed.join(means, _join_key(timed, means, key, True), "inner")
-              .groupBy(F.col(f"p.{key}").alias(key))
-              .agg(F.sum(w * F.pow(F.col(S.TPM) - F.col("avg_tpm"), 2)).alias("_tpm_ss"),
-                   F.sum(w * F.pow(F.col(S.ERROR_RATE) - F.col("avg_error"), 2)).alias("_err_ss")))
-    s, d = sums.alias("s"), spread.alias("d")
-    joined = s.join(d, F.col(f"s.{key}").eqNullSafe(F.col(f"d.{key}")), "left")
-    n = F.col("_n")
-    return joined.select(
-        F.col(f"s.{key}").alias(key),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("avg_tpm"),
-        F.when(n >= 2, F.sqrt(F.col("_tpm_ss") / (n - 1))).alias("stddev_tpm"),
-        F.col("avg_error"),
-        F.when(n >= 2, F.sqrt(F.col("_err_ss") / (n - 1))).alias("stddev_error"),
-    )
+    seconds = per_second.withColumn("day", F.floor(F.col(S.SECONDS) / 86400).cast("int"))
+    centred = seconds.withColumns({f"mean_{m}": F.sum(w * F.col(c)).over(group) / F.sum(F.when(has, w)).over(group)
+                                   for m, c in MOMENTS.items()})
+    return centred.groupBy(key, "day").agg(
+        F.coalesce(F.sum(F.when(has, w)), F.lit(0)).alias("rows"),
+        *[F.max(f"mean_{m}").alias(f"mean_{m}") for m in MOMENTS],
+        *[F.sum(w * F.pow(F.col(c) - F.col(f"mean_{m}"), 2)).alias(f"squares_{m}") for m, c in MOMENTS.items()])
+
+
+def merge_moments(moments: DataFrame, key: str = S.CHANNEL) -> DataFrame:
+    """Baselines from :func:`day_moments`: one row per key value (null included)
+    with ``rows``, mean and sample deviation of volume and error rate.  Rows
+    without metrics do not count; a deviation over fewer than two rows is null."""
+    w, group = F.col("rows"), Window.partitionBy(key)
+    centred = moments.withColumns({
+        f"_{m}": F.try_divide(F.sum(w * F.col(f"mean_{m}")).over(group), F.sum(w).over(group)) for m in MOMENTS})
+    n = F.sum(w)
+
+    def deviation(m: str) -> Column:
+        apart = w * F.pow(F.col(f"mean_{m}") - F.col(f"_{m}"), 2)
+        return F.when(n >= 2, F.sqrt(F.sum(F.col(f"squares_{m}") + apart) / (n - 1)))
+
+    return centred.groupBy(key).agg(
+        n.cast("bigint").alias("rows"),
+        F.max("_tpm").alias("avg_tpm"), deviation("tpm").alias("stddev_tpm"),
+        F.max("_error").alias("avg_error"), deviation("error").alias("stddev_error"))
+
+
+def channel_baselines(per_second: DataFrame, key: str = S.CHANNEL) -> DataFrame:
+    """Mean and sample deviation of each key's volume and error rate over its whole history."""
+    return merge_moments(day_moments(per_second, key), key)
 
 
 def z_flag(value, mean, deviation, limit: float = Z_LIMIT):

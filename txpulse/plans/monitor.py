@@ -2,8 +2,8 @@
 stores, on the raw log (repeats included, labels as written) or on cleaned
 history.
 
-:class:`Monitor` computes the compact per-second metrics once, keeps them in
-the hot store, and derives every output from them.
+:class:`Monitor` computes the compact per-second metrics once and derives every
+output from them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +29,16 @@ from txpulse.sources.cache import hot_cache
 class Monitor:
     """The monitor over one set of rows.
 
-    ``rows`` are :func:`monitor_rows` output; ``per_second`` is materialised
-    lazily the first time an output needs it (or eagerly by :meth:`warm`).
+    ``rows`` are :func:`monitor_rows` output.  Outputs that read the per-second
+    metrics more than once write them as a table first (:meth:`keep`), so that no
+    result comes from a cache that outlives its data.
     """
 
     rows: DataFrame
     key: str = S.CHANNEL
     _per_second: DataFrame | None = field(default=None, repr=False)
     _baselines: DataFrame | None = field(default=None, repr=False)
+    _kept: bool = False
     cached_rows: int | None = None
 
     @classmethod
@@ -52,14 +53,19 @@ class Monitor:
     @property
     def per_second(self) -> DataFrame:
         if self._per_second is None:
-            # Several outputs read it: keep it in the hot store (memory, spilling to disk).
-            self._per_second = second_metrics(self.rows, self.key).persist(StorageLevel.MEMORY_AND_DISK)
+            self._per_second = second_metrics(self.rows, self.key)
         return self._per_second
 
+    def keep(self) -> "Monitor":
+        """Write the per-second metrics as a table, once, for outputs that read them several times."""
+        if not self._kept:
+            self._per_second, self._kept = written_table(self.per_second, "second-metrics"), True
+        return self
+
     def warm(self) -> int:
         """Keep the per-second metrics in the hot store and return how many
-        transactions they cover."""
-        cached, _ = hot_cache(self.per_second)
+        transactions they cover.  The caller releases them with ``per_second.unpersist()``."""
+        cached, _ = hot_cache(self.keep().per_second)
         self._per_second = cached
         self.cached_rows = int(cached.agg(F.sum("rows")).first()[0] or 0)
         logging.getLogger(__name__).info("hot store holds the metrics of %d transactions", self.cached_rows)
@@ -74,6 +80,7 @@ class Monitor:
         return self._baselines
 
     def flagged(self) -> DataFrame:
+        self.keep()
         return A.flag_seconds(self.per_second, self.baselines(), self.key)
 
     def anomalies(self) -> DataFrame:
@@ -102,9 +109,7 @@ def raw_monitor(spark: SparkSession, data_dir: str) -> Monitor:
 def trailing_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction of the raw log: the channel's trailing 60-second volume,
     success rate and error rate (the monitor's metrics table)."""
-    m = raw_monitor(spark, data_dir)
-    m.warm()
-    return m.metrics()
+    return raw_monitor(spark, data_dir).metrics()
 
 
 def channel_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def metrics_ctes(source: str, name: str = "metrics") -> str:
 
 def baselines_cte(metrics: str = "metrics", name: str = "baselines") -> str:
     return f"""{name} AS (
-  SELECT channel, count(*) AS rows, avg(transactions_per_minute) AS avg_tpm,
+  SELECT channel, count(transactions_per_minute) AS rows, avg(transactions_per_minute) AS avg_tpm,
          stddev_samp(transactions_per_minute) AS stddev_tpm, avg(error_rate) AS avg_error,
          stddev_samp(error_rate) AS stddev_error
   FROM {metrics} GROUP BY channel)"""

@@ -7,6 +7,7 @@ The library never creates a session behind a caller's back: jobs receive one.
 from __future__ import annotations
 
 import hashlib
+import importlib
 import importlib.util
 import pkgutil
 import uuid
@@ -55,8 +56,15 @@ def run_tag(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared folder for one run's intermediate output."""
-    return f"{shared_folder(spark)}/txpulse/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique path for one run's intermediate output.
+
+    It lies under the folder that ``spark.txpulse.scratchDir`` names, else under
+    the shared folder.  Results may read such tables long after the call, so
+    nothing here deletes them: name one folder for a run and drop it whole once
+    its results are no longer read.
+    """
+    folder = spark.conf.get("spark.txpulse.scratchDir", None) or f"{shared_folder(spark)}/txpulse"
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def written_table(df: DataFrame, name: str) -> DataFrame:
@@ -81,9 +89,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def code_fingerprint() -> str:
     """A short hash of the library's source, so that results saved by one
     version of the code (models, replayed runs) are never reused by another.
-    Sources are asked of each module's loader, which works in a zip as well."""
+    The corpus operators have no part in them.  Sources are asked of each
+    module's loader, which works in a zip as well."""
     import txpulse
-    names = sorted(m.name for m in pkgutil.walk_packages(txpulse.__path__, "txpulse."))
+    parts = [m for m in pkgutil.iter_modules(txpulse.__path__, "txpulse.") if m.name != "txpulse.llm"]
+    inner = [m for p in parts if p.ispkg
+             for m in pkgutil.iter_modules(importlib.import_module(p.name).__path__, f"{p.name}.")]
+    names = sorted(m.name for m in parts + inner)
     h = hashlib.sha1()
     for name in names:
         spec = importlib.util.find_spec(name)
