@@ -117,6 +117,52 @@ def fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def middles(docs):
+    out = []
+    for doc, text in docs:
+        text = text or ""
+        digest, n = _digest("1:" + ("" if doc is None else str(doc))), len(text)
+        h = [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
+        low, high = sorted((h[0] % (n + 1), h[1] % (n + 1)))
+        prefix, middle, suffix = text[:low], text[low:high], text[high:]
+        if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+            out.append((doc, n, "plain", None, None, _digest(text), _digest(text)))
+            continue
+        form = "spm" if h[3] % 100 < 20 else "psm"
+        made = f"<S>{suffix}<P>{prefix}<M>{middle}" if form == "spm" else f"<P>{prefix}<S>{suffix}<M>{middle}"
+        out.append((doc, n, form, len(prefix), len(middle), _digest(made), _digest(text)))
+    return out
+
+
+def collocations(docs, threshold, most):
+    """Rows of ``(lang, rank, phrase, a, l, r, n, score)`` for documents ``(lang, text)``."""
+    counts, words_of = {}, {}
+    for lang, text in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\x0a-\x0d]", _fold(text)):
+            words = re.findall("[^\x20\x09]+", piece)
+            words_of[lang] = words_of.get(lang, 0) + len(words)
+            for size in range(1, 6):
+                for i in range(len(words) - size + 1):
+                    key = lang, tuple(words[i:i + size])
+                    counts[key] = counts.get(key, 0) + 1
+    frequent = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= threshold}
+    covered = set()
+    for (lang, words), a in frequent.items():
+        for size in range(2, len(words)):
+            covered |= {(lang, words[i:i + size]) for i in range(len(words) - size + 1)
+                        if a >= counts[lang, words[i:i + size]]}
+    rows = {}
+    for (lang, words), a in frequent.items():
+        if (lang, words) not in covered:
+            n = words_of[lang]
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            score, _, l, r = min((1000 * a * n // (l * r), k, l, r) for k, (l, r) in enumerate(cuts))
+            rows.setdefault(lang, []).append((-score, -a, " ".join(words).encode(), l, r, n))
+    return [(lang, i + 1, phrase.decode(), -a, l, r, n, -score) for lang, found in rows.items()
+            for i, (score, a, phrase, l, r, n) in enumerate(sorted(found)[:most])]
+
+
 def near_duplicates(docs, bits=3):
     prints = [fingerprint(text) for _, text in docs]
     values = sorted(set(prints))

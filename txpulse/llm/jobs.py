@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txpulse.llm import contamination, language, licenses, mixing, quality_net, quality_rules, repeated_phrases
-from txpulse.llm import secrets, simhash
+from txpulse.llm import collocations, contamination, fill_middle, language, licenses, mixing, quality_net
+from txpulse.llm import quality_rules, repeated_phrases, secrets, sharding, simhash
 from txpulse.llm.text import read_documents
 
 #: Labels (under 50 bytes each) that may be broadcast.
@@ -132,3 +132,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(F.col("row_id").alias("doc_id"),
                          F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the
+    result and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(F.col("text"), F.col("doc_id"))
+    rows = read_documents(spark, data_dir).select("doc_id", made.alias("made"))
+    return rows.select("doc_id", F.col("made.units").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
+                       _sha256(F.col("made.output")).alias("output_sha256"),
+                       _sha256(fill_middle.restore_text(F.col("made.output"), F.col("made.form"))).alias("restored_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together more often than chance has it."""
+    return collocations.collocations(read_documents(spark, data_dir))
+
+
+def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of equal bytes, cut along language and
+    length.  Copies of a text share both, so they stay together unless a cut runs
+    through them."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = read_documents(spark, data_dir).select(
+        "doc_id", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"))
+    dimensions = {"lang": sharding.text_position(F.col("lang")), "length": F.log2("size")}
+    sharded = sharding.shard_by_metadata(rows, dimensions, F.col("size"), group=F.col("text_crc32"), shards=8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
