@@ -35,6 +35,15 @@ BITS = 1 << 27
 #: Phrases that a task counts before it hands them on.
 HELD = 2_000_000
 
+#: Bits of a phrase's hash that summaries tell apart, and how many of them name its hash partition.
+#: Phrases that share these bits are counted together, which can only make them look more frequent.
+KEY_BITS, PART_BITS = 40, 12
+
+BLOCK_BYTES = 2 << 20
+
+#: Languages (under 100 bytes each) whose word counts may be broadcast.
+BROADCAST_LANGS = 100_000
+
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
 _ENDS_WORD = _ENDS_PIECE.copy()
@@ -77,6 +86,12 @@ class Phrases:
         return b" ".join(self.data[self.starts[i]:self.ends[i]].tobytes() for i in range(first, first + size)).decode()
 
 
+def _places(keys: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each key, from the part of it that summaries keep."""
+    keys = keys >> np.uint64(64 - KEY_BITS)
+    return keys % np.uint64(n_bits), scramble(keys) % np.uint64(n_bits)
+
+
 def passed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Which keys have both their bits set."""
     out = np.ones(len(keys), dtype=bool)
@@ -85,14 +100,10 @@ def passed(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return out
 
 
-def _places(keys: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return keys % np.uint64(n_bits), (keys >> np.uint64(32)) % np.uint64(n_bits)
-
-
 def frequent_parts(phrases: Phrases, bits: dict[int, np.ndarray], lengths: tuple[int, ...]
-                   ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The phrases of the given lengths, all of whose parts of the longest shorter
-    length in ``bits`` passed: length, hashes and first words."""
+                   ) -> Iterator[np.ndarray]:
+    """Hashes of the phrases of the given lengths, all of whose parts of the longest
+    shorter length in ``bits`` passed."""
     part = max((size for size in bits if size < lengths[0]), default=0)
     good = None
     for size, keys, whole in phrases.hashes():
@@ -102,8 +113,9 @@ def frequent_parts(phrases: Phrases, bits: dict[int, np.ndarray], lengths: tuple
         elif good is not None:
             left = left[:len(keys)] & good[size - part:]
         if size in lengths:
-            first = np.flatnonzero(whole if good is None else whole & left)
-            yield size, keys[first], first
+            yield keys[whole if good is None else whole & left]
+        if size == lengths[-1]:
+            return
 
 
 def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,16 +140,18 @@ class Summary:
         self.capacity, self.allowed, self.error = capacity, allowed, 0
         self.keys, self.counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.arrived = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((keys, counts))
-        if sum(len(k) for k, _ in self.waiting) >= self.capacity:
+        self.arrived += len(keys)
+        if self.arrived >= self.capacity:
             self.settle()
 
     def settle(self) -> None:
         parts = [(self.keys, self.counts), *self.waiting]
         self.keys, self.counts = totals(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
-        self.waiting = []
+        self.waiting, self.arrived = [], 0
         while len(self.keys) > self.capacity:
             place = len(self.counts) - self.capacity - 1
             off = int(np.partition(self.counts, place)[place])
@@ -154,18 +168,70 @@ class Summary:
         return self.keys[self.counts + self.error >= threshold]
 
 
-_HASHER = RunHasher(0x2545F4914F6CDD1D)
+_HASHER, _OTHER_HASHER = RunHasher(0x2545F4914F6CDD1D), RunHasher(0x5851F42D4C957F2D)
+
+#: Columns of counted phrases.
+COUNTED = ["lang", "phrase", "size", "count"]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock, Phrases]]:
     for batch in batches:
         salts = batch["salt"].to_numpy().astype(np.uint64)
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], BLOCK_BYTES):
             yield batch, block, Phrases(block, salts[block.first:block.first + len(block)], _HASHER)
 
 
-def _key_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+_IN_PART = np.uint64(KEY_BITS - PART_BITS)
+
+
+def _by_byte(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on: the upper ones are mostly 0 and compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def pack_counts(held: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each key occurs in ``held``: for each hash partition the distances
+    between its sorted keys, which start at the partition's first possible one, and the counts."""
+    keys = np.concatenate(held) >> np.uint64(64 - KEY_BITS)
+    keys, counts = totals(keys, np.ones(len(keys), dtype=np.int64))
+    part, keys = keys >> _IN_PART, keys & ((np.uint64(1) << _IN_PART) - np.uint64(1))
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    part, keys, counts = part[np.concatenate([[0], cuts])], np.split(keys, cuts), np.split(counts, cuts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part.astype(np.int32)),
+         pa.array([_by_byte(np.diff(k, prepend=np.uint64(0))) for k in keys], pa.binary()),
+         pa.array([_by_byte(c) for c in counts], pa.binary())], ["part", "keys", "counts"])
+
+
+def unpack_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for part, keys, counts in zip(batch["part"].to_numpy(), batch["keys"], batch["counts"]):
+        yield (np.cumsum(_from_bytes(keys.as_py()), dtype=np.uint64) + (np.uint64(part) << _IN_PART),
+               _from_bytes(counts.as_py()).astype(np.int64))
+
+
+def found_phrases(phrases: Phrases, bits: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The phrases of a block that passed, by length: the first word of one
+    occurrence of each, and how often it occurs in texts of the same salt."""
+    # A second hash, of the words themselves, keeps phrases apart that share the first.
+    check = scramble(_OTHER_HASHER.runs(phrases.data, phrases.starts, phrases.ends))
+    first = np.arange(len(phrases.words))
+    for size, keys, whole in phrases.hashes():
+        # A frequent phrase starts with a shorter frequent one.
+        first = first[first < len(keys)]
+        first = first[whole[first]]
+        first = first[passed(keys[first], bits[size])]
+        keys, apart = keys[first], check[first]
+        for i in range(1, size):
+            apart = apart * np.uint64(0x9E3779B97F4A7C15) + check[first + i]
+        order = np.lexsort((apart, keys))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(keys[order]) != 0) | (np.diff(apart[order]) != 0)
+        begin = np.flatnonzero(new)
+        yield size, first[order[begin]], np.diff(np.append(begin, len(order)))
 
 
 def frequent_phrases(texts: DataFrame, threshold: int, capacity: int = 1_000_000) -> DataFrame:
@@ -186,24 +252,22 @@ def frequent_phrases(texts: DataFrame, threshold: int, capacity: int = 1_000_000
         def count_in_task(batches: Iterator[pa.RecordBatch], lengths=lengths) -> Iterator[pa.RecordBatch]:
             held, bits = [], bit_arrays()
             for _, _, phrases in _blocks(batches):
-                for _, keys, _ in frequent_parts(phrases, bits, lengths):
-                    held.append(keys)
+                held += [keys for keys in frequent_parts(phrases, bits, lengths) if len(keys)]
                 if sum(map(len, held)) >= HELD:
-                    keys = np.concatenate(held)
-                    yield _key_batch(*totals(keys, np.ones(len(keys), dtype=np.int64)))
+                    yield pack_counts(held)
                     held = []
             if held:
-                keys = np.concatenate(held)
-                yield _key_batch(*totals(keys, np.ones(len(keys), dtype=np.int64)))
+                yield pack_counts(held)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summary = Summary(capacity, threshold // 2)
             for batch in batches:
-                summary.add(batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy())
-            for place in _places(summary.at_least(threshold), BITS):
+                for keys, counts in unpack_counts(batch):
+                    summary.add(keys, counts)
+            for place in _places(summary.at_least(threshold) << np.uint64(64 - KEY_BITS), BITS):
                 yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], ["place"])
 
-        places = (salted.mapInArrow(count_in_task, "key long, count long").repartition("key")
+        places = (salted.mapInArrow(count_in_task, "part int, keys binary, counts binary").repartition("part")
                   .mapInArrow(summarise, "place long"))
         # At most BITS / 64 rows, however large the corpus is.
         rows = places.groupBy(F.shiftright("place", 6).alias("at")).agg(
@@ -214,33 +278,17 @@ def frequent_phrases(texts: DataFrame, threshold: int, capacity: int = 1_000_000
         found |= {size: shared for size in lengths}
 
     def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, other = bit_arrays(), RunHasher(0x5851F42D4C957F2D)
+        bits = bit_arrays()
         for batch, block, phrases in _blocks(batches):
             langs = batch["lang"].slice(block.first, len(block))
-            per_text = np.bincount(phrases.text, minlength=len(block))
-            at, names, sizes, counts = [np.arange(len(block))], [""] * len(block), [np.zeros(len(block), int)], [per_text]
-            # A second hash, of the words themselves, keeps phrases apart that share the first.
-            check = scramble(other.runs(phrases.data, phrases.starts, phrases.ends))
-            for lengths in PASSES:
-                for size, keys, first in frequent_parts(phrases, bits, lengths):
-                    frequent = passed(keys, bits[size])
-                    keys, first = keys[frequent], first[frequent]
-                    apart = check[first]
-                    for i in range(1, size):
-                        apart = apart * np.uint64(0x9E3779B97F4A7C15) + check[first + i]
-                    order = np.lexsort((apart, keys))
-                    new = np.ones(len(order), dtype=bool)
-                    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(apart[order]) != 0)
-                    begin = np.flatnonzero(new)
-                    example = first[order[begin]]
-                    at.append(phrases.text[example])
-                    names += [phrases.phrase(int(i), size) for i in example]
-                    sizes.append(np.full(len(begin), size))
-                    counts.append(np.diff(np.append(begin, len(order))))
             yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(np.concatenate(at))), pa.array(names, pa.string()),
-                 pa.array(np.concatenate(sizes).astype(np.int32)), pa.array(np.concatenate(counts).astype(np.int64))],
-                ["lang", "phrase", "size", "count"])
+                [langs, pa.array([""] * len(block)), pa.array([0] * len(block), pa.int32()),
+                 pa.array(np.bincount(phrases.text, minlength=len(block)))], COUNTED)
+            for size, example, counts in found_phrases(phrases, bits):
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(phrases.text[example])), pa.array([phrases.phrase(i, size) for i in example.tolist()],
+                                                                           pa.string()),
+                     pa.array(np.full(len(example), size, dtype=np.int32)), pa.array(counts)], COUNTED)
 
     counted = salted.mapInArrow(count_exactly, "lang string, phrase string, size int, count long")
     return (counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
@@ -271,6 +319,8 @@ def score_phrases(phrases: DataFrame, contained_percent: int = 100) -> DataFrame
                        F.array_join(F.slice("words", F.col("k") + 1, F.col("size") - F.col("k")), " ").alias("right"))
     known = phrases.where("size > 0")
     total = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
+    if total.count() <= BROADCAST_LANGS:
+        total = F.broadcast(total)
     exact = "cast({} as decimal(19,0))".format
     score = F.expr(f"(cast(1000 as decimal(4,0)) * ({exact('a')} * {exact('n')})) div ({exact('l')} * {exact('r')})")
     scored = (cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("count").alias("l")), ["lang", "left"])
