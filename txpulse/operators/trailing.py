@@ -63,23 +63,33 @@ def monitor_rows(df: DataFrame, time_mode: str = "packed") -> DataFrame:
         S.ROW_ID, S.CHANNEL, S.DATETIME, S.SECONDS, S.SUCCESS, S.CATEGORY)
 
 
+def second_counts(rows: DataFrame, key: str = S.CHANNEL) -> DataFrame:
+    """``rows``, ``successes`` and ``last_row_id`` of every (key, second).  Rows
+    without a time form one group per key with a null second."""
+    return rows.groupBy(key, S.SECONDS).agg(
+        F.count(F.lit(1)).alias(ROWS),
+        F.sum(S.SUCCESS).cast("bigint").alias(SUCCESSES),
+        F.max(S.ROW_ID).alias(LAST_ROW_ID),
+    )
+
+
 def second_metrics(rows: DataFrame, key: str = S.CHANNEL, frame_seconds: int = FRAME_SECONDS,
                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Compact trailing metrics of transactions: :func:`frame_metrics` over their :func:`second_counts`."""
+    return frame_metrics(second_counts(rows, key), key, frame_seconds, bucket_seconds)
+
+
+def frame_metrics(per_second: DataFrame, key: str = S.CHANNEL, frame_seconds: int = FRAME_SECONDS,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Compact trailing metrics: one row per (key, second) holding transactions.
 
     Columns: ``key, transaction_time_seconds, rows, successes, last_row_id,
-    transactions_per_minute, success_rate, error_rate``.  Rows without a time
-    form one group per key with null second and null metrics, so that counts
-    per key stay complete.  One aggregation feeds everything: untimed groups
-    ride through the window in their own (key, null) partitions.
+    transactions_per_minute, success_rate, error_rate``.  The group without a
+    time has null metrics, so that counts per key stay complete; it rides
+    through the window in its own (key, null) partition.
     """
     if bucket_seconds <= frame_seconds:
         raise ValueError("bucket_seconds must exceed frame_seconds")
-    per_second = rows.groupBy(key, S.SECONDS).agg(
-        F.count(F.lit(1)).alias(ROWS),
-        F.sum(S.SUCCESS).cast("bigint").alias(SUCCESSES),
-        F.max(S.ROW_ID).alias(LAST_ROW_ID),
-    )
     home = F.floor(F.col(S.SECONDS) / bucket_seconds)
     reach = F.floor((F.col(S.SECONDS) + frame_seconds) / bucket_seconds)
     spread = per_second.withColumn("_home", home).withColumn(

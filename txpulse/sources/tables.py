@@ -65,6 +65,12 @@ def lacking_columns(spark: SparkSession, path: str, names: list[str]) -> list[st
     return [n for n in names if n not in there]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a named table inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
