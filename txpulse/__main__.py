@@ -5,7 +5,8 @@ Tables are Parquet, or CSV where the path ends in ``.csv``.  Jobs:
 * ``risk``: profile, clean, train, save, reload, score a batch, write alerts;
 * ``score``: risk alerts for a batch, from a saved model;
 * ``monitor``: trailing metrics, baselines, anomalies and dashboards of a log;
-* ``feed``: run the live-feed streaming job over a landing folder.
+* ``feed``: run the live-feed streaming job over a landing folder;
+* ``close-day``: bring history, baselines, dashboard and anomalies up to date with a finished live day.
 """
 
 from __future__ import annotations
@@ -56,6 +57,9 @@ def main(argv=None) -> int:
     f.add_argument("--continuous", action="store_true", help="keep running instead of processing what has arrived")
     f.add_argument("--drain", action="store_true", help="close the feed after processing")
     _history_options(f)
+    c = sub.add_parser("close-day", help="bring the stored tables up to date with the finished live day")
+    c.add_argument("--data", required=True, help="folder with trx_log.parquet and trx_feed.parquet")
+    c.add_argument("--out", required=True, help="folder of the stored tables, the same every night")
     args = parser.parse_args(argv)
 
     from txpulse.session import build_session
@@ -78,6 +82,10 @@ def main(argv=None) -> int:
             query.awaitTermination()
         if args.drain:
             job.drain()
+    elif args.job == "close-day":
+        from txpulse.plans.nightly import close_live_day
+        for row in close_live_day(spark, args.data, args.out).collect():
+            print(f"{row['output']}: {row['rows']} rows")
     return 0
 
 

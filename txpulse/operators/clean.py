@@ -66,20 +66,6 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return parse_parts(survivors).select(*S.CLEAN_COLUMNS)
 
 
-def refresh_history(log: DataFrame, feed: DataFrame) -> DataFrame:
-    """Cleaned history with a finished day of the feed added, each transaction once.
-
-    log, feed: raw rows, the feed's with one row for each record.  Of repeated
-    records one stays: the log's before the feed's, then the lowest ``row_id``;
-    ``source`` tells which it was.
-    """
-    columns = [S.ROW_ID, *S.BUSINESS_COLUMNS]
-    records = log.select(F.lit(False).alias("_new"), *columns).unionAll(feed.select(F.lit(True), *columns))
-    first = records.groupBy(*S.BUSINESS_COLUMNS).agg(F.min(F.struct("_new", S.ROW_ID)).alias("_first"))
-    source = F.when(F.col("_first._new"), "feed").otherwise("log").alias("source")
-    return parse_parts(first.select(source, f"_first.{S.ROW_ID}", *S.SCORING_COLUMNS)).select("source", *S.CLEAN_COLUMNS)
-
-
 def clean_rows(df: DataFrame, keep: list[str]) -> DataFrame:
     """Per-row cleaning without repeat removal (feed and scoring batches):
     ``keep`` columns first, then the cleaned business columns."""

@@ -15,8 +15,10 @@ from txpulse.operators import clean as C
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
 from txpulse.plans.monitor import raw_monitor
+from txpulse.plans.record_store import RecordStore
 from txpulse.session import scratch_path
 from txpulse.sources.csv import csv_scan, csv_sink
+from txpulse.sources.tables import path_exists
 from txpulse.streaming.arrivals import earliest_copies
 
 
@@ -37,10 +39,16 @@ def clean_transactions(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def history_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The cleaned history with the live day added, late and untimed records
-    too.  The whole table is written to ``out`` or a fresh folder under the
-    shared one, so adding the same day again leaves it as it was."""
-    feed = earliest_copies(inputs.trx_feed(spark, data_dir))
-    return _written(C.refresh_history(inputs.trx_log(spark, data_dir), feed), out or scratch_path(spark, "history"))
+    too.  Its records are kept in ``out``, or a fresh folder; the log is added on
+    the first run only, and adding the same day again leaves them as they were."""
+    log, feed = inputs.trx_log(spark, data_dir), inputs.trx_feed(spark, data_dir)
+    out = out or scratch_path(spark, "history")
+    store = RecordStore(spark, f"{out}/records")
+    if not path_exists(spark, f"{out}/log-added"):
+        store.add(log, "log")
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/log-added")
+    store.add(earliest_copies(feed), "feed")
+    return store.cleaned()
 
 
 def _written(rows: DataFrame, out: str) -> DataFrame:
