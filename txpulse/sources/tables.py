@@ -30,7 +30,7 @@ def require_columns(available, required, what: str) -> None:
 def apply_reading_rule(df: DataFrame) -> DataFrame:
     """Empty text and the exact text NA become null in every text column."""
     return df.select(*[
-        read_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        read_null(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
 
