@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from txpulse import schema as S
 from txpulse.model import features as FE
-from txpulse.session import ensure_checkpoint_dir
+from txpulse.session import ensure_checkpoint_dir, written_table
 
 FEATURES_COL = "features"
 PROBABILITY = "probability_failure"
 PREDICTION = "predicted_failure"
 
-# Rows in one partition of the cached training frame.
+# Rows in one partition of the training frame.
 ROWS_PER_PARTITION = 500_000
 
 # Boosting settings of the failure model.
@@ -103,7 +103,7 @@ class Training:
     """Result of :func:`fit_failure_model`."""
 
     model: FailureModel
-    data: DataFrame       # row_id, target, is_test, features (cached)
+    data: DataFrame       # row_id, target, is_test, features: a written table
     train_rows: int
     test_rows: int
 
@@ -121,22 +121,25 @@ def fit_failure_model(cleaned: DataFrame, params: dict | None = None, seed: int
     """Fit the failure model on the training share of ``cleaned``.
 
     Dictionaries are fitted on all cleaned rows; rows are split by the seeded
-    hash of ``row_id``; the boosted trees see only the training rows.
+    hash of ``row_id``; the boosted trees see only the training rows.  The
+    cleaned rows and the prepared frame are written as tables, so each is
+    computed once and no cache outlives the fit.
     """
     spark = cleaned.sparkSession
     ensure_checkpoint_dir(spark)
     settings = {**DEFAULT_PARAMS, **(params or {})}
-    codes = FE.category_codes(cleaned).persist()
+    cleaned = written_table(cleaned, "training-history")
+    codes = written_table(FE.category_codes(cleaned), "training-codes")
     indexer = FE.indexer_from_codes(codes)
     stages = preparation_stages(indexer)
     prepared = PipelineModel(stages=stages).transform(cleaned)
-    # Boosting makes several passes per round: cache the frame in balanced
-    # partitions, at least one per core and more as the history grows.
+    # Boosting makes several passes per round over balanced partitions, at
+    # least one per core and more as the history grows.
     parts = max(spark.sparkContext.defaultParallelism, cleaned.count() // ROWS_PER_PARTITION)
-    data = prepared.select(
+    data = written_table(prepared.select(
         S.ROW_ID, (~F.col(S.RESPONSE).eqNullSafe(F.lit(0))).cast("int").alias(S.TARGET),
         FE.holdout_flag(S.ROW_ID, seed, test_share).alias("is_test"), FEATURES_COL,
-    ).repartition(parts).persist()
+    ).repartition(parts), "training-frame")
     counts = data.groupBy("is_test").count().collect()
     n = {r["is_test"]: r["count"] for r in counts}
     train = data.filter(F.col("is_test") == 0)

@@ -26,7 +26,9 @@ from txpulse.functions import normalize_type, utc_day
 from txpulse.operators.clean import clean_rows, clean_transactions
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
-from txpulse.session import code_fingerprint, files_fingerprint, run_tag, scratch_path, shared_folder
+from txpulse.session import (
+    code_fingerprint, files_fingerprint, run_tag, scratch_path, shared_folder, written_table,
+)
 from txpulse.sources.json_lines import json_lines_sink
 from txpulse.sources.tables import lacking_columns, read_score_batch, table_path
 
@@ -61,11 +63,9 @@ def failure_model(spark: SparkSession, data_dir: str, params: dict | None = None
     if FailureModel.saved(spark, path):
         model = FailureModel.load(spark, path)
     else:
-        # Frames cached from an earlier state of these files must not serve the new fit.
-        spark.catalog.refreshByPath(table_path(data_dir, inputs.TRX_LOG))
         training = train_and_save(cleaned_history(spark, data_dir), path, params)
         model = FailureModel.load(spark, path)
-        # The training frame (features, label, split) is still cached: reuse it.
+        # The training frame (features, label, split) is a written table: reuse it.
         _FRAMES[(id(spark), path)] = training.data
     _LOADED[(id(spark), path)] = model
     return model
@@ -158,7 +158,7 @@ def train_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the failure model and report train and holdout sizes,
     holdout accuracy and ROC AUC.  The per-class report, the confusion matrix
     and the top features are written beside the model."""
-    scored = holdout_scored(spark, data_dir)
+    scored = written_table(holdout_scored(spark, data_dir), "scored-holdout")
     reports = {"classification_report": EV.classification_report(scored),
                "confusion_matrix": EV.confusion_matrix(scored), "top_features": top_features(spark, data_dir)}
     for name, report in reports.items():
@@ -172,7 +172,7 @@ def train_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_report(training: Training) -> dict[str, DataFrame]:
     """Holdout accuracy, per-class report, confusion matrix, ROC AUC and top
     features of a fresh fit."""
-    scored = training.test_scored()
+    scored = written_table(training.test_scored(), "scored-holdout")
     spark = scored.sparkSession
     top = EV.top_features(training.model.trees_model, training.model.features, 10)
     return {
@@ -319,7 +319,6 @@ def model_decay_by_day(spark: SparkSession, data_dir: str, training_days: int =
     if later.isEmpty():
         return days.withColumn("auc", F.lit(None).cast("double"))
     training = fit_failure_model(rows.where(F.col("day") <= last).select(*S.CLEAN_COLUMNS), params, test_share=0.0)
-    training.data.unpersist()
     auc = EV.rank_auc(training.model.score(later), PROBABILITY, S.TARGET, by=["day"])
     return days.join(auc.select("day", "auc"), "day", "left")
 
