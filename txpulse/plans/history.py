@@ -12,6 +12,7 @@ from txpulse import schema as S
 from txpulse.functions import utc_day
 from txpulse.operators import approx, profile, reports
 from txpulse.operators import clean as C
+from txpulse.operators.day_profiles import day_profiles, merge_profiles
 from txpulse.plans import inputs
 from txpulse.plans import sql_fragments as Q
 from txpulse.plans.monitor import raw_monitor
@@ -95,6 +96,17 @@ def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_numeric_approx(inputs.trx_log(spark, data_dir))
 
 
+def recent_numeric_profile(spark: SparkSession, data_dir: str, days: int = 7, out: str | None = None) -> DataFrame:
+    """The numeric profile of the history's last ``days`` days, merged from the
+    profiles of single days.  These are written to ``out``, or a fresh folder,
+    where the profile of any other range can be had without the history."""
+    out = out or scratch_path(spark, "day-profiles")
+    day_profiles(inputs.trx_log(spark, data_dir)).write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    last = F.lit(stored.agg(F.max("day")).first()[0]).cast("date")
+    return merge_profiles(stored.where(F.col("day") > F.date_sub(last, days)))
+
+
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_nulls(inputs.trx_log(spark, data_dir))
 
