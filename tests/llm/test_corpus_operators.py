@@ -112,6 +112,8 @@ def test_mixture_reaches_each_leafs_budget(spark):
     used = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.length("text") / 4 * F.col("epochs")).alias("n")).collect()}
     assert all(0 <= n - 0.4 * total < 50 for n in used.values())
     assert mixing.mix_sources(docs.where("false"), {"source": F.col("source")}).count() == 0
+    renamed = mixing.mix_sources(docs.withColumnRenamed("epochs", "Epochs"), {"source": F.col("source")}, budget_share=0.8)
+    assert renamed.columns == mixed.columns and renamed.count() == mixed.count()
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -82,7 +82,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float, max_epochs
 def mix_sources(documents: DataFrame, levels: dict[str, Column], budget_share: float = 0.5, max_epochs: int = 4,
                 weights: dict[str, dict[str, float]] | None = None, row_id: str = "doc_id", text: str = "text",
                 seed: int = 17) -> DataFrame:
-    """The documents chosen for the mixture, with ``epochs``, how often each is used (a column of that name is replaced).
+    """The documents chosen for the mixture, with ``epochs``, how often each is used (a column of that name, in any case, is replaced).
 
     levels: the tree's levels from the top, each a name and the column that
     tells a document's node; a null node is called ''.  The budget is
@@ -123,7 +123,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], budget_share: f
         plan = F.broadcast(plan)
     epochs = (F.col("__whole") + (F.col("__order") <= F.col("__cut")).cast("long")).cast("int")
     return (marked.join(plan, names).withColumn("epochs", epochs).where("epochs > 0")
-            .select(*[c for c in documents.columns if c != "epochs"], "epochs"))
+            .select(*[c for c in documents.columns if c.lower() != "epochs"], "epochs"))
 
 
 def text_form(text: Column, long_chars: int = 2000) -> Column:
