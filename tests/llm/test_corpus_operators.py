@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txpulse.llm import contamination, licenses, mixing, quality_rules, secrets, simhash
-from txpulse.llm.token_counts import PieceCounter, TokenTree, edited_token_counts, read_ranks
+from txpulse.llm.token_counts import PieceCounter, TokenTree, edited_text, read_ranks, token_tree, tree_tokens
 
 
 def test_edited_counts_equal_counts_of_the_new_text():
@@ -20,13 +20,22 @@ def test_edited_counts_equal_counts_of_the_new_text():
             start = rng.randint(0, len(tree.text) + 1)
             tree.edit(start, start + rng.randint(0, 8), "".join(rng.choice(signs) for _ in range(rng.randint(0, 6))))
             assert tree.tokens == len(counter.encoding.encode_ordinary(tree.text))
+            if rng.random() < 0.5:
+                tree = TokenTree(tree.text, counter, tree.leaf_chars, tree.to_store())
 
 
-def test_an_edit_encodes_only_its_surroundings(spark):
-    docs = spark.createDataFrame([("word and text " * 5000,), ("",), (None,)], "text string")
+def test_an_edit_of_a_stored_tree_encodes_only_its_surroundings(spark, tmp_path):
+    docs = spark.createDataFrame([(0, "word and text " * 5000), (1, ""), (2, None)], "doc_id long, text string")
+    ranks, path = read_ranks(), str(tmp_path / "trees")
+    docs.withColumn("tree", token_tree(spark, F.col("text"), ranks)).write.parquet(path)
     edits = F.array(F.struct(F.lit(30000).alias("start"), F.lit(30004).alias("end"), F.lit("new").alias("text")))
-    rows = docs.select(edited_token_counts(spark, F.col("text"), edits, read_ranks()).alias("n")).collect()
-    assert rows[0].n.n_encoded < 10 and rows[1].n == rows[2].n and rows[1].n.n_tokens == 0
+    edited = edited_text(spark, F.col("text"), F.col("tree"), edits, ranks)
+    rows = spark.read.parquet(path).select("doc_id", tree_tokens(F.col("tree")).alias("before"), edited.alias("e"))
+    rows = rows.withColumn("after", tree_tokens(F.col("e.tree"))).orderBy("doc_id").collect()
+    encode = PieceCounter(ranks).encoding.encode_ordinary
+    assert rows[0].e.n_encoded < 10 and rows[0].before == len(encode("word and text " * 5000))
+    assert [r.after for r in rows] == [len(encode(r.e.text)) for r in rows]
+    assert rows[1].e == rows[2].e and rows[1].before == rows[2].before == 0 and rows[1].e.text == "new"
 
 
 def test_random_keys_near_sensitive_words_are_found():

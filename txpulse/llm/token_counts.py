@@ -6,13 +6,18 @@ a segment tree that holds characters and tokens of every subtree.  An edit opens
 the leaves that it touches, encodes the pre-tokens at the edit with one before
 it, and goes on until a new boundary falls on an old one; then the sums above
 are updated.
+
+Trees are stored beside the texts: :func:`token_tree` encodes a text once, and
+:func:`edited_text` works on the stored tree and returns the one to store next.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -45,31 +50,67 @@ class PieceCounter:
         return n
 
 
+def _summed(leaves: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sums of a tree's nodes: the root at 1, the children of ``i`` at ``2i`` and ``2i + 1``."""
+    size = 1 << (max(len(leaves), 1) - 1).bit_length()
+    sums = [(0, 0)] * size + leaves + [(0, 0)] * (size - len(leaves))
+    for node in range(size - 1, 0, -1):
+        (a, b), (c, d) = sums[2 * node], sums[2 * node + 1]
+        sums[node] = a + c, b + d
+    return sums
+
+
 class TokenTree:
     """Segment tree over a text's pre-tokens.
 
+    sums: those of a stored tree of this text; without them the text is encoded.
     ``encoded`` is how many pre-tokens edits have encoded so far.
     """
 
-    def __init__(self, text: str, counter: PieceCounter, leaf_chars: int = 400):
-        self.text, self.counter, self.encoded = text, counter, 0
+    def __init__(self, text: str, counter: PieceCounter, leaf_chars: int = 400,
+                 sums: list[tuple[int, int]] | None = None):
+        self.text, self.counter, self.leaf_chars, self.encoded = text, counter, leaf_chars, 0
+        self.sums = _summed(self._encode_leaves()) if sums is None else sums
+        self.size = len(self.sums) // 2
+        self.leaves: list[list[tuple[int, int]] | None] = [None] * self.size
+
+    def _encode_leaves(self) -> list[tuple[int, int]]:
         cuts = [0]
-        while cut := _SURE_CUT.search(text, cuts[-1] + leaf_chars):
+        while cut := _SURE_CUT.search(self.text, cuts[-1] + self.leaf_chars):
             cuts.append(cut.end())
-        parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        self.leaves: list[list[tuple[int, int]] | None] = [None] * len(parts)
-        self.size = 1 << (len(parts) - 1).bit_length()
-        self.sums = [(0, 0)] * (2 * self.size)
-        encode = counter.encoding.encode_ordinary
-        self.sums[self.size:self.size + len(parts)] = [(len(p), len(encode(p))) for p in parts]
-        for node in range(self.size - 1, 0, -1):
-            self._add_up(node)
+        parts = (self.text[a:b] for a, b in zip(cuts, [*cuts[1:], len(self.text)]))
+        return [(len(p), len(self.counter.encoding.encode_ordinary(p))) for p in parts]
+
+    def to_store(self) -> list[tuple[int, int]]:
+        """The sums to store with the text.  Leaves that edits have made long are
+        divided, so that later edits open short ones."""
+        leaves = self.sums[self.size:]
+        if all(pieces is None or chars <= 4 * self.leaf_chars for pieces, (chars, _) in zip(self.leaves, leaves)):
+            return self.sums
+        divided = []
+        for pieces, whole in zip(self.leaves, leaves):
+            if pieces is None or whole[0] <= 4 * self.leaf_chars:
+                divided += [whole] if whole[0] else []
+                continue
+            chars = tokens = 0
+            for piece in pieces:
+                chars, tokens = chars + piece[0], tokens + piece[1]
+                if chars >= self.leaf_chars:
+                    divided.append((chars, tokens))
+                    chars = tokens = 0
+            divided += [(chars, tokens)] if chars else []
+        return _summed(divided)
 
     def _open(self, leaf: int, text: str, start: int) -> list[tuple[int, int]]:
         """Characters and tokens of each pre-token of a leaf, which starts at ``start`` of ``text``."""
         if self.leaves[leaf] is None:
-            part = text[start:start + self.sums[self.size + leaf][0]]
-            self.leaves[leaf] = [(len(p), self.counter.count(p)) for p in self.counter.split.findall(part)]
+            pieces, end = [], start + self.sums[self.size + leaf][0]
+            # A pre-token can depend on the character after it, so the text is not cut at the leaf's end.
+            while start < end:
+                piece = self.counter.split.match(text, start)[0]
+                pieces.append((len(piece), self.counter.count(piece)))
+                start += len(piece)
+            self.leaves[leaf] = pieces
         return self.leaves[leaf]
 
     def _leaf_sum(self, leaf: int) -> tuple[int, int]:
@@ -149,30 +190,66 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def edited_token_counts(spark: SparkSession, text: Column, edits: Column, ranks: bytes) -> Column:
-    """Struct of a text's tokens before and after its edits.
+def _tree_array(trees: list[list[tuple[int, int]]]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, trees)])
+    nodes = np.array([node for tree in trees for node in tree], dtype=np.int32).reshape(-1, 2)
+    fields = [pa.array(np.ascontiguousarray(nodes[:, i])) for i in range(2)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["chars", "tokens"]))
+
+
+def _counter_of(spark: SparkSession, ranks: bytes) -> Callable[[], PieceCounter]:
+    """Gives a worker's tokenizer, made once in each Python process."""
+    shared = spark.sparkContext.broadcast(ranks)
+    made: list[PieceCounter] = []
+
+    def counter() -> PieceCounter:
+        if not made:
+            made.append(PieceCounter(shared.value))
+        return made[0]
+
+    return counter
 
+
+def token_tree(spark: SparkSession, text: Column, ranks: bytes) -> Column:
+    """A text's segment tree, to be stored beside it: an array of ``(chars, tokens)``
+    for each node, see :func:`tree_tokens`.  Null texts count as empty."""
+    counter = _counter_of(spark, ranks)
+
+    @F.arrow_udf("array<struct<chars:int,tokens:int>>")
+    def build(texts: pa.Array) -> pa.Array:
+        return _tree_array([TokenTree(t.as_py() or "", counter()).sums for t in texts])
+
+    return build(text)
+
+
+def tree_tokens(tree: Column) -> Column:
+    """How many tokens the text of a stored tree has."""
+    return tree[1]["tokens"].cast("long")
+
+
+def edited_text(spark: SparkSession, text: Column, tree: Column, edits: Column, ranks: bytes) -> Column:
+    """Struct of a text after its edits: ``text``, its ``tree`` and ``n_encoded``,
+    the pre-tokens that the edits encoded.
+
+    tree: the text's stored tree; what no edit touches is not encoded again.
     edits: array of ``(start, end, text)``, replacements in characters, applied
-    in order, each to the text that the one before left.  ``n_tokens`` and
-    ``n_tokens_after`` count all tokens, ``n_encoded`` the pre-tokens that the
-    edits encoded.  Null texts count as empty,
-    null edits as none.
+    in order, each to the text that the one before left.  Null texts count as
+    empty, null edits as none, and a null tree is built from the text.
     """
-    shared = spark.sparkContext.broadcast(ranks)
-    counters: list[PieceCounter] = []
-
-    @F.arrow_udf("struct<n_tokens:long,n_tokens_after:long,n_encoded:long>")
-    def count(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        if not counters:
-            counters.append(PieceCounter(shared.value))
-        rows = []
-        for text, steps in zip(texts, changes):
-            tree = TokenTree(text.as_py() or "", counters[0])
-            before = tree.tokens
+    counter = _counter_of(spark, ranks)
+
+    @F.arrow_udf("struct<text:string,tree:array<struct<chars:int,tokens:int>>,n_encoded:long>")
+    def apply(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
+        edited = []
+        for text, nodes, steps in zip(texts, trees, changes):
+            sums = None
+            if nodes.is_valid:
+                sums = list(zip(*(nodes.values.field(i).to_pylist() for i in range(2))))
+            edited.append(TokenTree(text.as_py() or "", counter(), sums=sums))
             for step in steps.as_py() or []:
-                tree.edit(step["start"] or 0, step["end"] or 0, step["text"] or "")
-            rows.append((before, tree.tokens, tree.encoded))
-        names = ["n_tokens", "n_tokens_after", "n_encoded"]
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names)
+                edited[-1].edit(step["start"] or 0, step["end"] or 0, step["text"] or "")
+        return pa.StructArray.from_arrays(
+            [pa.array([t.text for t in edited], pa.string()), _tree_array([t.to_store() for t in edited]),
+             pa.array([t.encoded for t in edited], pa.int64())], ["text", "tree", "n_encoded"])
 
-    return count(text, edits)
+    return apply(text, tree, edits)
