@@ -91,6 +91,24 @@ def license_names(docs):
     return out
 
 
+def license_labels(docs, names, notices):
+    """Labels and best share of every template, compared at every place."""
+    out = []
+    for doc, text in docs:
+        words, labels, best = FOLDED.findall(_fold(text)), set(), 0.0
+        for t in names + notices:
+            wanted = t.text.split()
+            for i in range(len(words) - len(wanted) + 1):
+                here = words[i:i + len(wanted)]
+                share = sum(a == b for a, b in zip(here, wanted)) / len(wanted)
+                exact = all(here[at:at + len(p.split())] == p.split() for p, at in t.phrases.items())
+                if exact and share >= t.least:
+                    labels.add(t.label)
+                    best = max(best, share)
+        out.append((doc, ",".join(sorted(labels)), best))
+    return out
+
+
 def passages(docs, window=50):
     split = [(doc, SPACED.findall(text or "")) for doc, text in docs]
     owner = {}

@@ -98,6 +98,24 @@ def test_notices_with_a_changed_word_are_found(spark):
     assert [r.notice_labels for r in rows.collect()] == labels
 
 
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+           "version.")
+    bsd = ("Redistributions in binary form must reproduce the above notice in the documentation and/or other materials "
+           "provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    third = ("Neither the name of the holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+    texts = {gnu.format("program", "General", 2): "gpl-2.0", gnu.format("program", "General", 3): "gpl-3.0",
+             gnu.format("library", "Lesser General", "2.1"): "lgpl-2.1", gnu.format("program", "Affero General", 3): "agpl-3.0",
+             bsd.format(""): "bsd-2-clause", bsd.format(third): "bsd-3-clause"}
+    # A word that is rare in the corpus stands in some files at many places.
+    texts |= {"affero endorse lesser " * 50 + text: label for text, label in texts.items()}
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), names=[],
+                                  notices=licenses.VERSIONS).collect()
+    assert [r.notice_labels for r in rows] == [[label] for label in texts.values()]
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "z", 5000)], "top string, leaf string, tokens long")
     got = {r.leaf: r.budget for r in mixing.leaf_budgets(leaves, ["top", "leaf"], 1000, 1).collect()}
