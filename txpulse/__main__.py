@@ -4,6 +4,7 @@ Tables are Parquet, or CSV where the path ends in ``.csv``.  Jobs:
 
 * ``risk``: profile, clean, train, save, reload, score a batch, write alerts;
 * ``score``: risk alerts for a batch, from a saved model;
+* ``retrain``: a new model from the refreshed history, used if it is better;
 * ``monitor``: trailing metrics, baselines, anomalies and dashboards of a log;
 * ``feed``: run the live-feed streaming job over a landing folder;
 * ``close-day``: bring history, baselines, dashboard and anomalies up to date with a finished live day.
@@ -42,6 +43,9 @@ def main(argv=None) -> int:
     s.add_argument("--score-batch", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--as-of")
+    t = sub.add_parser("retrain", help="train on the refreshed history; the new model is used if it is better")
+    t.add_argument("--data", required=True, help="folder with trx_log, trx_feed and score_batch as .parquet")
+    t.add_argument("--models", required=True, help="folder of models, which ``score --model`` takes")
     m = sub.add_parser("monitor", help="the channel monitor")
     m.add_argument("--trx-log", required=True)
     m.add_argument("--out", required=True)
@@ -71,6 +75,10 @@ def main(argv=None) -> int:
     elif args.job == "score":
         from txpulse.plans.risk import score_file
         print(f"alerts: {score_file(spark, args.model, args.score_batch, args.out, args.as_of).count()}")
+    elif args.job == "retrain":
+        from txpulse.plans.retraining import retrain_failure_model
+        for row in retrain_failure_model(spark, args.data, args.models).collect():
+            print(f"{row['model']}: AUC {row['auc']}{', in use' if row['chosen'] else ''}")
     elif args.job == "monitor":
         from txpulse.plans.pipeline import run_monitor
         run_monitor(spark, args.trx_log, args.out, args.time_mode, _history(args))

@@ -20,6 +20,7 @@ from txpulse import schema as S
 from txpulse.model import alerts as AL
 from txpulse.model import evaluate as EV
 from txpulse.model import features as FE
+from txpulse.model import explain
 from txpulse.model.alerts import now_iso
 from txpulse.model.train import DEFAULT_PARAMS, PROBABILITY, FailureModel, Training, fit_failure_model
 from txpulse.functions import normalize_type, utc_day
@@ -30,7 +31,7 @@ from txpulse.session import (
     code_fingerprint, files_fingerprint, run_tag, scratch_path, shared_folder, written_table,
 )
 from txpulse.sources.json_lines import json_lines_sink
-from txpulse.sources.tables import lacking_columns, read_score_batch, table_path
+from txpulse.sources.tables import lacking_columns, path_exists, read_score_batch, table_path
 
 _LOADED: dict[tuple[int, str], FailureModel] = {}
 _FRAMES: dict[tuple[int, str], DataFrame] = {}
@@ -222,10 +223,25 @@ def write_alerts(alerts: DataFrame, id_col: str, out: str) -> DataFrame:
     return written
 
 
+def model_in_use(spark: SparkSession, models: str) -> str:
+    """The model that was last put in use in a folder of models; a folder
+    without such decisions is a model itself."""
+    if not path_exists(spark, f"{models}/in_use"):
+        return models
+    return spark.read.parquet(f"{models}/in_use").agg(F.max_by("model", "decision")).first()[0]
+
+
+def put_in_use(spark: SparkSession, models: str, model: str) -> None:
+    """Let later scoring from the folder ``models`` use the model saved in ``model``."""
+    decision = spark.read.parquet(f"{models}/in_use").count() if path_exists(spark, f"{models}/in_use") else 0
+    spark.createDataFrame([(decision, model)], "decision long, model string").write.mode("append").parquet(f"{models}/in_use")
+
+
 def score_file(spark: SparkSession, model: str, batch: str, out: str, as_of: str | None = None) -> DataFrame:
     """Risk alerts for a Parquet or CSV file of transactions, from the model
-    saved in the folder ``model``; fails if there is none.  Written to ``out``."""
-    fitted = FailureModel.load(spark, model)
+    saved in the folder ``model``, or the one in use in a folder of models;
+    fails if there is none.  Written to ``out``."""
+    fitted = FailureModel.load(spark, model_in_use(spark, model))
     rows = clean_rows(read_score_batch(spark, batch), [S.REQUEST_ID])
     scored = fitted.score(rows, tuple(lacking_columns(spark, batch, S.CATEGORY_COLUMNS)))
     return write_alerts(AL.risk_alerts(scored, S.REQUEST_ID, PROBABILITY, as_of or now_iso()), S.REQUEST_ID, out)
@@ -241,6 +257,13 @@ def score_transaction_batch(spark: SparkSession, data_dir: str, as_of: str | Non
     return write_alerts(alerts, S.REQUEST_ID, out or scratch_path(spark, "batch-alerts"))
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each risk alert of the scoring batch, how much each feature raises its
+    failure probability over the usual one, strongest first."""
+    return explain.explain_alerts(failure_model(spark, data_dir), cleaned_batch(spark, data_dir),
+                                  cleaned_history(spark, data_dir), S.REQUEST_ID)
+
+
 def score_history_risk(spark: SparkSession, data_dir: str, as_of: str | None = None, out: str | None = None,
                        threshold: float = AL.THRESHOLD) -> DataFrame:
     """Backtest: alerts for every cleaned historical transaction, written by the
