@@ -67,7 +67,7 @@ class TokenTree:
     ``encoded`` is how many pre-tokens edits have encoded so far.
     """
 
-    def __init__(self, text: str, counter: PieceCounter, leaf_chars: int = 400,
+    def __init__(self, text: str, counter: PieceCounter, leaf_chars: int = 120,
                  sums: list[tuple[int, int]] | None = None):
         self.text, self.counter, self.leaf_chars, self.encoded = text, counter, leaf_chars, 0
         self.sums = _summed(self._encode_leaves()) if sums is None else sums
@@ -106,10 +106,11 @@ class TokenTree:
         if self.leaves[leaf] is None:
             pieces, end = [], start + self.sums[self.size + leaf][0]
             # A pre-token can depend on the character after it, so the text is not cut at the leaf's end.
-            while start < end:
-                piece = self.counter.split.match(text, start)[0]
+            for found in self.counter.split.finditer(text, start):
+                if found.start() >= end:
+                    break
+                piece = found[0]
                 pieces.append((len(piece), self.counter.count(piece)))
-                start += len(piece)
             self.leaves[leaf] = pieces
         return self.leaves[leaf]
 
@@ -241,12 +242,12 @@ def edited_text(spark: SparkSession, text: Column, tree: Column, edits: Column,
     @F.arrow_udf("struct<text:string,tree:array<struct<chars:int,tokens:int>>,n_encoded:long>")
     def apply(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
         edited = []
-        for text, nodes, steps in zip(texts, trees, changes):
-            sums = None
-            if nodes.is_valid:
-                sums = list(zip(*(nodes.values.field(i).to_pylist() for i in range(2))))
-            edited.append(TokenTree(text.as_py() or "", counter(), sums=sums))
-            for step in steps.as_py() or []:
+        nodes = trees.flatten()
+        nodes = list(zip(nodes.field(0).to_pylist(), nodes.field(1).to_pylist()))
+        ends = np.cumsum(trees.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        for text, first, last, steps in zip(texts.to_pylist(), [0, *ends], ends, changes.to_pylist()):
+            edited.append(TokenTree(text or "", counter(), sums=nodes[first:last] or None))
+            for step in steps or []:
                 edited[-1].edit(step["start"] or 0, step["end"] or 0, step["text"] or "")
         return pa.StructArray.from_arrays(
             [pa.array([t.text for t in edited], pa.string()), _tree_array([t.to_store() for t in edited]),
