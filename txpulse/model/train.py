@@ -54,8 +54,8 @@ class FailureModel:
         features of ``lacking`` category columns, which the input never had,
         are -999 instead of the code of a null."""
         encoded = PipelineModel(stages=self.pipeline.stages[:-2]).transform(rows)
-        encoded = encoded.withColumns({f"{c}_encoded": F.lit(FE.MISSING) for c in lacking})
-        out = PipelineModel(stages=self.pipeline.stages[-2:]).transform(encoded)
+        aligned = FE.align_features(encoded.drop(*[f"{c}_encoded" for c in lacking]), FE.ASSEMBLED, keep=rows.columns)
+        out = PipelineModel(stages=self.pipeline.stages[-2:]).transform(aligned)
         p = vector_to_array(F.col("probability"))[1]
         return out.select(*rows.columns, p.alias(PROBABILITY)).withColumn(
             PREDICTION, (F.col(PROBABILITY) > 0.5).cast("int"))
