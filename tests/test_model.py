@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
+from txpulse import schema as S
 from txpulse.model import features as FE
 from txpulse.model.train import PROBABILITY, FailureModel, fit_failure_model
 from txpulse.plans import risk
@@ -73,3 +74,16 @@ def test_history_alerts_written_by_day(spark, workdir):
     assert written.count() == risk.score_history_risk(spark, folder, as_of="2025-03-18T00:00:00").count()
     assert written.count() == 0 or len(days) > 0
     assert "day" not in written.columns and set(written.columns) >= {"row_id", "severity", "failure_probability"}
+
+
+def test_absent_columns_score_as_missing_features(spark):
+    folder = data_dir("sf0.001")
+    model, rows = risk.failure_model(spark, folder, {"maxIter": 5}), risk.cleaned_batch(spark, folder)
+    scored = model.score(rows, (S.DEVICE, S.CODE)).select(S.REQUEST_ID, PROBABILITY)
+    encoded = rows
+    for stage in model.pipeline.stages[:-2]:
+        encoded = stage.transform(encoded)
+    encoded = encoded.withColumns({f"{c}_encoded": F.lit(-999) for c in (S.DEVICE, S.CODE)})
+    plain = {r[S.REQUEST_ID]: model.trees_model.predictProbability(r.features)[1]
+             for r in model.pipeline.stages[-2].transform(encoded).select(S.REQUEST_ID, "features").collect()}
+    assert {r[0]: r[1] for r in scored.collect()} == plain
