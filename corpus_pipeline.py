@@ -17,18 +17,25 @@ from txpulse.llm import contamination, language, mixing, secrets, simhash
 from txpulse.llm.text import read_documents
 from txpulse.session import scratch_path
 
+# The identified language counts more than the given one from this mean probability
+# on, in texts of at least so many characters.
+CLEAR_LANGUAGE = 0.9
+CLEAR_CHARS = 20
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters; give those without a language the
-    likeliest one.  Where no document has a language, there is nothing to learn
-    from and it stays null."""
+    """Drop documents without text or letters and identify the language of every
+    other text.  It fills missing languages and replaces those that the text clearly
+    contradicts.  Where no document has a language, there is nothing to learn from
+    and it stays null."""
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     network = language.train_language_network(docs)
     if network is None:
         return lettered
-    # Only texts without a language reach the network.
-    found = language.language_column(network, F.when(F.col("lang").isNull(), F.col("text")))
-    return lettered.withColumn("lang", F.coalesce("lang", found["lang"]))
+    found = language.language_column(network, F.col("text"))
+    clear = (found["score"] >= CLEAR_LANGUAGE) & (F.length("text") >= CLEAR_CHARS)
+    replaced = F.col("lang").isNull() | clear
+    return lettered.withColumn("lang", F.when(replaced, found["lang"]).otherwise(F.col("lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

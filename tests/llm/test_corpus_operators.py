@@ -188,7 +188,7 @@ def test_missing_languages_are_filled(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert kept.columns == docs.columns and kept.count() == len(rows) - 1
-    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 100").collect()} == {100: "en", 101: "ru", 102: "en"}
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 100").collect()} == {100: "en", 101: "ru", 102: "ru"}
 
 
 def test_pipeline_stages(spark, tmp_path):
